@@ -19,7 +19,7 @@ def _c(col) -> Column:
 
 
 def _int_field(text: Column) -> Column:
-    return F.when(text.rlike(INT_RE), F.try_cast(F.trim(text), "int"))
+    return F.when(text.rlike(INT_RE), F.trim(text).try_cast("int"))
 
 
 def order_fields(value) -> Column:
