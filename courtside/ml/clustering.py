@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.hashing import hash_unit
 from courtside.operators.vectors import as_vector, nearest_centre
+from courtside.session import materialize
 
 
 def fit_kmeans(df: DataFrame, values: str, k: int, max_iter: int = 20, seed: int = 11):
@@ -47,17 +48,14 @@ def sweep(df: DataFrame, key: str, values: str, ks: list[int], max_iter: int = 2
     """Training cost for each k, and with ``holdout`` the cost of held-out rows (those
     with hash_unit(seed, key) < holdout) under the model fitted on the rest."""
     spark = df.sparkSession
-    data = df.withColumn("_held", hash_unit(seed, key) < F.lit(float(holdout or 0.0))).persist()
-    try:
-        train = data.where(~F.col("_held"))
-        out = []
-        for k in ks:
-            model = fit_kmeans(train, values, k, max_iter, seed)
-            held_cost = None
-            if holdout:
-                held = assign(data.where(F.col("_held")), key, values, centres_of(model))
-                held_cost = held.agg(F.sum("sq_distance")).first()[0]
-            out.append((int(k), float(model.summary.trainingCost), held_cost))
-    finally:
-        data.unpersist()
+    data = materialize(df.withColumn("_held", hash_unit(seed, key) < F.lit(float(holdout or 0.0))))
+    train = data.where(~F.col("_held"))
+    out = []
+    for k in ks:
+        model = fit_kmeans(train, values, k, max_iter, seed)
+        held_cost = None
+        if holdout:
+            held = assign(data.where(F.col("_held")), key, values, centres_of(model))
+            held_cost = held.agg(F.sum("sq_distance")).first()[0]
+        out.append((int(k), float(model.summary.trainingCost), held_cost))
     return spark.createDataFrame(out, "k INT, cost DOUBLE, holdout_cost DOUBLE")

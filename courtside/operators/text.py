@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from courtside.session import materialize
+
 # Largest dictionary embedded in a plan; a segmenting dictionary holds far fewer words.
 MAX_DICTIONARY_WORDS = 500_000
 STOP_TAGS = ("stop", "w")
@@ -121,13 +123,17 @@ def term_counts(docs: DataFrame, key: str = "comment_id", words: str = "words")
     Document frequencies are a second aggregate joined back on the term; the join side
     is one row per term, which adaptive execution broadcasts when the vocabulary is small."""
     tf = docs.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    tf = materialize(tf)  # both join sides read it; compute the words once
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
     return tf.join(dfreq, "term").select(key, "term", "tf", "doc_freq")
 
 
-def tf_idf(docs: DataFrame, key: str = "comment_id", words: str = "words") -> DataFrame:
-    """Weights tf * ln((N + 1) / (df + 1)) scaled to unit length per document (0 if all 0)."""
-    n_docs = docs.select(key).distinct().count()
+def tf_idf(docs: DataFrame, key: str = "comment_id", words: str = "words", n_docs: int | None = None) -> DataFrame:
+    """Weights tf * ln((N + 1) / (df + 1)) scaled to unit length per document (0 if all 0).
+
+    ``n_docs`` (N) can be given when it is cheaper to count from the raw table."""
+    if n_docs is None:
+        n_docs = docs.select(key).distinct().count()
     counts = term_counts(docs, key, words)
     raw = F.col("tf") * F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))

@@ -55,7 +55,9 @@ def comment_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     d = dictionary(spark, folder)
-    return ops.tf_idf(ops.segmented(comments_table(spark, folder), d))
+    comments = comments_table(spark, folder)
+    n_docs = comments.select("comment_id").distinct().count()
+    return ops.tf_idf(ops.segmented(comments, d), n_docs=n_docs)
 
 
 def chi_square_term_select(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:

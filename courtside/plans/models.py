@@ -15,7 +15,7 @@ from courtside.operators import text as text_ops
 from courtside.operators import vectors
 from courtside.plans.comments import comments_table, dictionary
 from courtside.plans.preferences import team_matrix
-from courtside.session import fresh_path, shared_path, use_utc
+from courtside.session import fresh_path, materialize, shared_path, use_utc
 from courtside.sources.files import export_delimited, export_lines, scan_libsvm, to_libsvm_lines
 from courtside.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def user_team_kmeans(spark: SparkSession, folder: str, k: int = 10, max_iter: in
                      out_path: str | None = None) -> DataFrame:
     """Users clustered by followed-team counts. Saves the model and its centres, writes
     the assignment as one CSV file and the cost (sum of squared distances) as a report."""
-    matrix = team_matrix(spark, folder).select("usercode", "counts")
+    matrix = materialize(team_matrix(spark, folder).select("usercode", "counts"))
     model = clustering.fit_kmeans(matrix, "counts", k, max_iter, seed)
     centres = clustering.centres_of(model)
     base = out_path or fresh_path(spark, "models", "user_team_kmeans")
@@ -119,17 +119,13 @@ def _split(df: DataFrame):
 
 
 def _train_and_score(spark, folder, pipeline, name, report_path):
-    data = labelled_comments(spark, folder).persist()
-    try:
-        train, test = _split(data)
-        model = classify.fit_text_model(pipeline, train)
-        path = model_path(spark, name, folder)
-        model.write().overwrite().save(path)
-        pred = classify.score_text(model, test, ["comment_id", "label"])
-        report = report_path or fresh_path(spark, "reports", name)
-        pred.write.mode("overwrite").parquet(f"{report}/predictions")
-    finally:
-        data.unpersist()
+    data = materialize(labelled_comments(spark, folder))
+    train, test = _split(data)
+    model = classify.fit_text_model(pipeline, train)
+    model.write().overwrite().save(model_path(spark, name, folder))
+    pred = classify.score_text(model, test, ["comment_id", "label"])
+    report = report_path or fresh_path(spark, "reports", name)
+    pred.write.mode("overwrite").parquet(f"{report}/predictions")
     out = spark.read.parquet(f"{report}/predictions")
     classify.accuracy(out).write.mode("overwrite").parquet(f"{report}/accuracy")
     classify.confusion(out).write.mode("overwrite").parquet(f"{report}/confusion")
@@ -180,7 +176,7 @@ def score_comments_saved_model(spark: SparkSession, folder: str, path: str | Non
 def comment_label_audit(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Machine labels scored by naive Bayes trained on all human labels: counts per
     (machine_label, predicted); disagreeing ids are written, sorted, to one file."""
-    train = labelled_comments(spark, folder, "human")
+    train = materialize(labelled_comments(spark, folder, "human"))
     model = classify.fit_text_model(classify.bayes_pipeline(), train)
     machine = labelled_comments(spark, folder, "machine", dedupe_pairs=False)
     pred = classify.score_text(model, machine, ["comment_id", "label"]).withColumnRenamed("label", "machine_label")
@@ -195,7 +191,7 @@ def _word_vectors(spark: SparkSession, folder: str, size: int, seed: int = 1234)
     from pyspark.ml.feature import Word2Vec
 
     d = dictionary(spark, folder)
-    docs = text_ops.segmented(comments_table(spark, folder), d, stop=True)
+    docs = materialize(text_ops.segmented(comments_table(spark, folder), d, stop=True))
     model = Word2Vec(inputCol="words", outputCol="_v", vectorSize=size, minCount=1, seed=seed).fit(docs)
     return model.transform(docs)
 

@@ -65,3 +65,12 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and returns a DataFrame that
+    reads it back. Used where one result feeds several passes (a join with its own
+    aggregate, iterative model fits): the upstream work runs once, and the lineage is
+    cut so a lost executor costs a re-read, not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
