@@ -24,7 +24,7 @@ class Dictionary:
 
     Only the few cut characters (tag 'w') and removable words (tags 'stop', 'w') are
     read to the driver, with a size check; the word list itself stays a DataFrame that
-    is broadcast, after its size is checked, into hash joins."""
+    is broadcast into hash joins when its size is within ``max_words``."""
 
     def __init__(self, table: DataFrame, max_words: int = MAX_DICTIONARY_WORDS):
         small = table.where(F.col("tag").isin(*STOP_TAGS)).select("word", "tag").limit(max_words + 1).collect()
@@ -36,9 +36,9 @@ class Dictionary:
         self.removed = sorted({r.word for r in small})
         # Words holding a cut character can never match inside a run of text.
         words = table.select("word").where((F.length("word") > 1) & ~F.col("word").rlike(self.cut_class)).distinct()
-        n = words.count()
-        if n > max_words:
-            raise ValueError(f"dictionary holds more than {max_words} words")
+        # A dictionary up to max_words is broadcast into the lookups; a larger one is
+        # joined with a shuffle on the candidate piece instead.
+        self.broadcast = words.limit(max_words + 1).count() <= max_words
         self.words = words
         self.max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
 
@@ -73,7 +73,7 @@ def segment_docs(docs: DataFrame, dictionary: Dictionary, key: str = "comment_id
         hits = dictionary.words.where(F.length("word") == n).select(
             F.col("word").alias(f"c{n}"), F.lit(True).alias(f"m{n}")
         )
-        ex = ex.join(F.broadcast(hits), f"c{n}", "left")
+        ex = ex.join(F.broadcast(hits) if dictionary.broadcast else hits, f"c{n}", "left")
     best = F.lit(1)
     for n in lengths:  # the last test wrapped is the longest length, so it wins
         best = F.when(F.col(f"m{n}").isNotNull(), F.lit(n)).otherwise(best)

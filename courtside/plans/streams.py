@@ -47,8 +47,7 @@ def stream_seeded_area_totals(spark: SparkSession, folder: str, checkpoint: str
                               source: str | None = None, max_files: int | None = None) -> DataFrame:
     ckpt, out = _paths(spark, "seeded_area_totals", checkpoint, sink)
     orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files))
-    openings = read_table(spark, folder, "area_openings")
-    bounded_broadcast(openings)  # raises nothing; proves the seed table is small before it is broadcast
+    openings = bounded_broadcast(read_table(spark, folder, "area_openings"))
     jobs.run_to_end(jobs.seeded_area_totals(orders, openings), out, ckpt, "append")
     return read_batches(spark, out, jobs.SEEDED_SCHEMA).drop("batch_id")
 

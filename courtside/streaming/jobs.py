@@ -113,10 +113,11 @@ def seeded_area_totals(orders: DataFrame, openings: DataFrame) -> DataFrame:
     """One row per order: the running total of its area key (date_area), started from
     the opening amount of that key (0 if none).
 
-    The seed comes from a stream-static join with the small openings table; the running
-    state is one number per key, kept by ``applyInPandasWithState``."""
+    The seed comes from a stream-static join with the openings table (pass it through
+    ``session.bounded_broadcast`` to broadcast it after a size check); the running state
+    is one number per key, kept by ``applyInPandasWithState``."""
     keyed = orders.withColumn("area_key", F.concat_ws("_", "date", F.col("area_id").cast("string")))
-    seeded = keyed.join(F.broadcast(openings.select("area_key", F.col("opening_amount").alias("seed"))), "area_key", "left")
+    seeded = keyed.join(openings.select("area_key", F.col("opening_amount").alias("seed")), "area_key", "left")
     seeded = seeded.withColumn("seed", F.coalesce("seed", F.lit(0)).cast("bigint"))
     return seeded.groupBy("area_key").applyInPandasWithState(
         _running_totals,

@@ -112,14 +112,16 @@ def test_term_statistics_match_brute_force(spark):
         assert abs(r.p_value - math.erfc(math.sqrt(c / 2))) <= 1e-9 * max(1e-300, r.p_value) + 1e-300
 
 
-def test_segment_edge_cases(spark):
+@pytest.mark.parametrize("max_words", [500_000, 2])
+def test_segment_edge_cases(spark, max_words):
     from courtside.operators.text import Dictionary, segment_docs
 
     words = spark.createDataFrame(
         [("比赛", 1, "n"), ("比赛结果", 1, "n"), ("结果", 1, "n"), ("，", 1, "w"), ("的", 1, "stop"), ("ab", 1, "n")],
         "word string, weight bigint, tag string",
     )
-    d = Dictionary(words)
+    d = Dictionary(words, max_words=max_words)
+    assert d.broadcast == (max_words > 2)
     docs = spark.createDataFrame(
         [(1, "比赛结果的比赛，结果"), (2, ""), (3, "!!!"), (4, "abc ab"), (5, "比😀赛")], "comment_id long, content string"
     )
