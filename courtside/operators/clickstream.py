@@ -7,7 +7,7 @@ as a crawler's guid or the empty session id is collapsed before it is shuffled."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.times import parse_date, parse_datetime, week_monday, week_of_year
@@ -150,3 +150,51 @@ def weekly_visit_report(track_log: DataFrame) -> DataFrame:
             "uv",
         )
     )
+
+
+def province_daily_traffic(track_log: DataFrame) -> DataFrame:
+    """PV and UV (distinct non-empty guids) per day and province; a null province is its own group."""
+    return (
+        track_log.where(has_url())
+        .groupBy(event_day().alias("date"), "province_id")
+        .agg(
+            F.count(F.lit(1)).alias("pv"),
+            F.count_distinct(F.when(F.length("guid") > 0, F.col("guid"))).alias("uv"),
+        )
+    )
+
+
+def hourly_traffic_profile(track_log: DataFrame) -> DataFrame:
+    """PV, UV and active days per hour of day of the event time, over the whole log."""
+    ts = parse_datetime("track_time")
+    return (
+        track_log.where(has_url() & ts.isNotNull())
+        .groupBy(F.hour(ts).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("pv"),
+            F.count_distinct(F.when(F.length("guid") > 0, F.col("guid"))).alias("uv"),
+            F.count_distinct(F.to_date(ts)).alias("days"),
+        )
+    )
+
+
+def visitor_return_rate(track_log: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per day: visitors (non-empty guid, url present) and how many of them come back on a
+    later day within ``within_days``.
+
+    Visits are first reduced to distinct (guid, day), so a visitor's window holds at most
+    one row per day, and the next visit day comes from ``lead`` instead of pairing days."""
+    day = parse_date(event_day())
+    visits = (
+        track_log.where(has_url() & (F.length("guid") > 0))
+        .select("guid", day.alias("day"))
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    nxt = F.lead("day").over(Window.partitionBy("guid").orderBy("day"))
+    back = visits.withColumn("returned", F.coalesce(F.datediff(nxt, F.col("day")) <= within_days, F.lit(False)))
+    return (
+        back.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("visitors"), F.count_if("returned").alias("returned"))
+        .withColumn("return_rate", F.col("returned").cast("double") / F.col("visitors"))
+    )

@@ -192,6 +192,18 @@ def weekly_visit_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_visit_report(_track_log(spark, folder))
 
 
+def province_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.province_daily_traffic(_track_log(spark, folder))
+
+
+def hourly_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.hourly_traffic_profile(_track_log(spark, folder))
+
+
+def visitor_return_rate(spark: SparkSession, folder: str, within_days: int = 7) -> DataFrame:
+    return ops.visitor_return_rate(_track_log(spark, folder), within_days)
+
+
 # Default url patterns for hit tagging: match, news and video pages with their ids.
 URL_PATTERNS = {"match_tag": "match/[0-9]+", "news_tag": "news/[0-9]+", "video_tag": "video/[0-9]+"}
 
@@ -339,3 +351,34 @@ SELECT DISTINCT log_id,
        ELSE lower(regexp_extract(url, 'video/[0-9]+')) END AS video_tag
 FROM track_log
 """
+
+PROVINCE_DAILY_TRAFFIC_SQL = """
+SELECT substr(track_time, 1, 10) AS date, province_id, count(*) AS pv,
+       count(DISTINCT CASE WHEN length(guid) > 0 THEN guid END) AS uv
+FROM track_log WHERE url IS NOT NULL AND length(url) > 0
+GROUP BY 1, 2
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = r"""
+WITH h AS (
+  SELECT strptime(track_time, '%Y-%m-%d %H:%M:%S') AS ts, guid FROM track_log
+  WHERE url IS NOT NULL AND length(url) > 0
+    AND regexp_matches(track_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    AND try_strptime(track_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS pv,
+       count(DISTINCT CASE WHEN length(guid) > 0 THEN guid END) AS uv, count(DISTINCT CAST(ts AS DATE)) AS days
+FROM h GROUP BY 1
+"""
+
+VISITOR_RETURN_RATE_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT guid, try_strptime(substr(track_time, 1, 10), '%Y-%m-%d')::DATE AS day FROM track_log
+  WHERE url IS NOT NULL AND length(url) > 0 AND length(guid) > 0
+    AND regexp_matches(substr(track_time, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')),
+r AS (
+  SELECT day, EXISTS (SELECT 1 FROM v w WHERE w.guid = v.guid AND w.day > v.day AND w.day <= v.day + 7) AS returned
+  FROM v WHERE day IS NOT NULL)
+SELECT day, count(*) AS visitors, count(*) FILTER (WHERE returned) AS returned,
+       (count(*) FILTER (WHERE returned))::DOUBLE / count(*) AS return_rate
+FROM r GROUP BY day
+"""

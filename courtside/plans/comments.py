@@ -106,6 +106,22 @@ def comment_train_test_split(spark: SparkSession, folder: str, train_weight: flo
     return sampling.train_test_split(labelled, "comment_id", train_weight, seed)
 
 
+def comment_spam_groups(spark: SparkSession, folder: str, min_ids: int = 2) -> DataFrame:
+    """Texts posted under at least ``min_ids`` different comment ids: the copies, the
+    distinct users behind them and the first id. Blank and punctuation-only texts are
+    not counted, as they carry no content to repeat."""
+    c = comments_table(spark, folder).where(F.col("content").rlike(r"[\p{L}\p{Nd}]"))
+    return (
+        c.groupBy("content")
+        .agg(
+            F.count_distinct("comment_id").alias("ids"),
+            F.count_distinct("usercode").alias("users"),
+            F.min("comment_id").alias("first_id"),
+        )
+        .where(F.col("ids") >= min_ids)
+    )
+
+
 # Per-label sampling rates and seeds that balance abusive and normal comments.
 REBALANCE_PLAN = {"negative": (0.1, 110), "positive": (0.017, 118)}
 
@@ -171,3 +187,9 @@ SELECT comment_id, label, content FROM c
 WHERE (label = 'negative' AND {_HASH.format(seed=repr('110'), key='comment_id')} < 0.1)
    OR (label = 'positive' AND {_HASH.format(seed=repr('118'), key='comment_id')} < 0.017)
 """
+
+COMMENT_SPAM_GROUPS_SQL = r"""
+SELECT content, count(DISTINCT comment_id) AS ids, count(DISTINCT usercode) AS users, min(comment_id) AS first_id
+FROM comments WHERE regexp_matches(content, '[\pL\p{Nd}]')
+GROUP BY content HAVING count(DISTINCT comment_id) >= 2
+"""

@@ -16,6 +16,9 @@ CASES = [
     ("session_durations", plans.SESSION_DURATIONS_SQL),
     ("weekly_visit_report", plans.WEEKLY_VISIT_REPORT_SQL),
     ("url_pattern_tags", plans.URL_PATTERN_TAGS_SQL),
+    ("province_daily_traffic", plans.PROVINCE_DAILY_TRAFFIC_SQL),
+    ("hourly_traffic_profile", plans.HOURLY_TRAFFIC_PROFILE_SQL),
+    ("visitor_return_rate", plans.VISITOR_RETURN_RATE_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("sample_comments_n", plans.SAMPLE_COMMENTS_N_SQL),
     ("comment_train_test_split", plans.COMMENT_TRAIN_TEST_SPLIT_SQL),
     ("rebalance_comment_classes", plans.REBALANCE_COMMENT_CLASSES_SQL),
+    ("comment_spam_groups", plans.COMMENT_SPAM_GROUPS_SQL),
 ]
 
 
