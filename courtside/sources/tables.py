@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Explicit schemas for tables that may be stored partitioned, so partition columns keep
+# their text type instead of being inferred as dates and integers.
+SCHEMAS = {
+    "track_log": (
+        "log_id BIGINT, url STRING, referer STRING, guid STRING, session_id STRING, track_time STRING, "
+        "ip STRING, province_id INT, city_id INT, user_agent STRING, ds STRING, hour STRING"
+    ),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Parquet table ``name`` stored as ``<folder>/<name>.parquet`` (one file, or a folder,
+    possibly partitioned)."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")

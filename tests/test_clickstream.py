@@ -72,3 +72,27 @@ def test_load_track_partitions_replaces_only_written_partitions(spark, scratch):
     twice = plans.load_track_partitions(spark, folder, path=path).collect()
     assert sorted(once) == sorted(twice)
     assert any(r.ds == "1999-01-01" for r in twice)
+
+
+def test_report_reads_only_its_partition_of_a_partitioned_log(spark, scratch):
+    from courtside.sources.sql_scripts import bind_markers, load_script, packaged_script
+    from courtside.sources.tables import read_table
+
+    flat = data_dir("sf0.001")
+    part = f"{scratch}/log"
+    read_table(spark, flat, "track_log").write.partitionBy("ds", "hour").parquet(f"{part}/track_log.parquet")
+    log = read_table(spark, part, "track_log")
+    assert dict(log.dtypes)["ds"] == "string" and dict(log.dtypes)["hour"] == "string"
+    text, args = bind_markers(load_script(packaged_script("daily_visit.sql")),
+                              {"table": "dv_plan_test", "date": "2027-12-28", "hour": "05"})
+    select = text[text.index("SELECT"):]
+    plan = spark.sql("EXPLAIN FORMATTED " + select, args=args, track_log=log).first()[0]
+    import re
+
+    filters = re.search(r"PartitionFilters: \[(.*)\]", plan).group(1)
+    assert re.search(r"\(ds#\d+ = 2027-12-28\)", filters) and re.search(r"\(hour#\d+ = 05\)", filters)
+    kw = dict(table="dv_part_test", location=f"{scratch}/dv")
+    from_parts = plans.daily_visit_report(spark, part, day="2027-12-28", **kw).collect()
+    from_flat = plans.daily_visit_report(spark, flat, day="2027-12-28", table="dv_flat_test",
+                                         location=f"{scratch}/dv2").collect()
+    assert from_parts == from_flat and from_parts
