@@ -61,3 +61,19 @@ def nearest_centre(values: str, centres: list[list[float]]) -> DataFrame:
     d = squared_distances(values, centres)
     best = F.array_min(d)
     return F.struct((F.array_position(d, best) - 1).cast("int").alias("cluster"), best.alias("sq_distance"))
+
+
+def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+    """Numeric columns into one ``VectorUDT`` column (nulls kept as NaN)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def feature_summary(df: DataFrame, col: str) -> DataFrame:
+    """Mean and sample variance of each dimension of an array column, in one aggregate."""
+    from pyspark.ml.stat import Summarizer
+
+    v = df.where(F.col(col).isNotNull()).select(as_vector(col).alias("_v"))
+    s = v.select(Summarizer.metrics("mean", "variance").summary(F.col("_v")).alias("s"))
+    return s.select(vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("variance"))

@@ -20,3 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     possibly partitioned)."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def scan_table(spark: SparkSession, name: str, **partition) -> DataFrame:
+    """Catalog table ``name``, optionally limited to one partition (``ds="2028-01-03"``);
+    the equality filters on partition columns prune the files read."""
+    from pyspark.sql import functions as F
+
+    df = spark.table(name)
+    for col, value in partition.items():
+        df = df.where(F.col(col) == F.lit(value))
+    return df

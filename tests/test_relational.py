@@ -57,3 +57,25 @@ def test_union_keeps_duplicates_and_sql_functions(spark):
         spark, "SELECT sale_name(url) AS name, count(1) AS n FROM {t} GROUP BY sale_name(url)", t=u
     ).collect()
     assert sorted((x.name or "", x.n) for x in got) == [("", 1), ("abc", 2)]
+
+
+def test_lookup_join_and_catalog_partition(spark, scratch):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("z",)], "k string")
+    assert sorted(x.v for x in r.lookup_join(fact, keys, "k", max_broadcast_rows=10).collect()) == [1, 3]
+    assert sorted(x.v for x in r.lookup_join(fact, keys, "k").collect()) == [1, 3]
+    from courtside.sources.tables import scan_table
+
+    spark.createDataFrame([(1, "d1"), (2, "d2")], "v int, ds string").write.partitionBy("ds").saveAsTable(
+        "scan_table_test", path=f"{scratch}/t")
+    assert [x.v for x in scan_table(spark, "scan_table_test", ds="d2").collect()] == [2]
+
+
+def test_vector_summary_and_assembly(spark):
+    from courtside.operators.vectors import assemble_features, feature_summary
+
+    df = spark.createDataFrame([([1.0, 2.0],), ([3.0, 6.0],), (None,)], "v array<double>")
+    s = feature_summary(df, "v").first()
+    assert s.mean == [2.0, 4.0] and s.variance == [2.0, 8.0]
+    a = assemble_features(spark.createDataFrame([(1, 2.5)], "x int, y double"), ["x", "y"]).first()
+    assert list(a.features) == [1.0, 2.5]
