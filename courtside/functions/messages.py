@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtside.functions.times import DATETIME_RE, parse_datetime
+from courtside.functions.times import parse_datetime
 
 INT_RE = r"^\s*[0-9]+\s*$"
 TRACK_FIELDS = 18  # positions 0..17 must exist; extra fields are ignored

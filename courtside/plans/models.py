@@ -15,7 +15,7 @@ from courtside.operators import text as text_ops
 from courtside.operators import vectors
 from courtside.plans.comments import comments_table, dictionary
 from courtside.plans.preferences import team_matrix
-from courtside.session import fresh_path, materialize, shared_path, use_utc
+from courtside.session import fresh_path, materialize, shared_path
 from courtside.sources.files import export_delimited, export_lines, scan_libsvm, to_libsvm_lines
 from courtside.sources.tables import read_table
 

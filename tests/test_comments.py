@@ -1,5 +1,4 @@
 import math
-import re
 import unicodedata
 from collections import Counter
 
@@ -84,12 +83,10 @@ def test_term_statistics_match_brute_force(spark):
     norms = Counter()
     for (k, _), v in raw.items():
         norms[k] += v * v
-    weights = {r.comment_id: {} for r in []}
     for r in plans.comment_tf_idf(spark, folder).collect():
         norm = math.sqrt(norms[r.comment_id])
         expect = raw[(r.comment_id, r.term)] / norm if norm > 0 else 0.0
         assert abs(r.weight - expect) < 1e-9
-        weights.setdefault(r.comment_id, 0)
     assert sum(1 for _ in raw) == plans.comment_tf_idf(spark, folder).count()
     # chi-square over labelled comments
     lab = {k: (set(docs[k]), v[1]) for k, v in ref.items() if v[1] is not None}

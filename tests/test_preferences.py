@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, name, sql, scale):
 
 def _brute_force_itemsets(baskets, min_support):
     n = len(baskets)
-    need = math.ceil(min_support * 10 * n / 10) if False else -(-int(round(min_support * 10)) * n // 10)
+    need = -(-int(round(min_support * 10)) * n // 10)  # ceil(min_support * n) for tenths
     counts = {}
     singles = {}
     for b in baskets:
