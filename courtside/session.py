@@ -74,3 +74,23 @@ def materialize(df: DataFrame) -> DataFrame:
     cut so a lost executor costs a re-read, not a recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Sets adaptive execution and a shuffle partition count sized to the input, and
+    returns what it set. Adaptive execution then coalesces small partitions and splits
+    skewed ones at run time; the initial count only has to be large enough that no
+    partition of the largest shuffle outgrows executor memory."""
+    partitions = max(200, int(input_bytes // target_partition_bytes))
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    }
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    return conf

@@ -39,6 +39,26 @@ def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
     return reader.parquet(_as_stream_path(spark, path))
 
 
+def read_broker_stream(spark: SparkSession, bootstrap: str, topic: str, **options) -> DataFrame:
+    """A Kafka topic as the message table shape: msg_offset, broker_partition, msg_key,
+    value (text), arrival_ts (the broker timestamp). Message keys are carried but unused.
+    Needs the Kafka connector on the classpath."""
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap)
+        .option("subscribe", topic)
+        .options(**options)
+        .load()
+    )
+    return raw.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("broker_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("arrival_ts"),
+    )
+
+
 def drop_replays(stream: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
     """Keeps one copy per msg_offset. Copies share arrival_ts, which is in the key, so
     state older than the watermark is dropped."""
