@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +137,8 @@ def parse_track_lines(spark: SparkSession, folder: str, quarantine_path: str | N
 
 def load_track_partitions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Loads good raw lines into a hit table partitioned by ds and hour of track time,
-    replacing only the partitions present in the input. Empty urls are kept."""
+    replacing only the partitions present in the input. Empty urls are kept. Without
+    ``path`` the table lives under the shared folder, one table per input folder."""
     lines = parsed_track_lines(spark, folder)
     ok = (~F.col("f.blank")) & (F.col("f.n_fields") >= 18) & F.col("f.track_time").isNotNull()
     hits = lines.where(ok).select(
@@ -146,7 +149,7 @@ def load_track_partitions(spark: SparkSession, folder: str, path: str | None = N
         F.substring("f.track_time_text", 1, 10).alias("ds"),
         F.substring("f.track_time_text", 12, 2).alias("hour"),
     )
-    path = path or shared_path(spark, "tables", "track_hits")
+    path = path or shared_path(spark, "tables", "track_hits", hashlib.md5(folder.encode()).hexdigest()[:12])
     overwrite_partitions(hits, path, ["ds", "hour"])
     return spark.read.schema(TRACK_HITS_DDL).parquet(path).select(*TRACK_COLUMNS)
 
