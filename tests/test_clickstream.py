@@ -8,6 +8,7 @@ CASES = [
     ("daily_visit_report", plans.DAILY_VISIT_REPORT_SQL),
     ("daily_visit_from_lines", plans.DAILY_VISIT_FROM_LINES_SQL),
     ("parse_track_lines", plans.PARSE_TRACK_LINES_SQL),
+    ("load_track_partitions", plans.LOAD_TRACK_PARTITIONS_SQL),
     ("daily_pv_uv", plans.DAILY_PV_UV_SQL),
     ("second_hop_rate", plans.SECOND_HOP_RATE_SQL),
     ("campaign_traffic", plans.CAMPAIGN_TRAFFIC_SQL),
