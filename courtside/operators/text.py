@@ -66,29 +66,36 @@ def segment_docs(docs: DataFrame, dictionary: Dictionary, key: str = "comment_id
     lengths = range(2, dictionary.max_len + 1)
     positions = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
-        lambda i: F.struct(i.alias("i"), *[F.substring(t, i, n).alias(f"c{n}") for n in lengths]),
+        lambda i: F.struct(
+            i.alias("i"), F.substring(t, i, 1).alias("ch"), *[F.substring(t, i, n).alias(f"c{n}") for n in lengths]
+        ),
+    )
+    # Only position 1 carries the text, so a long text is not copied once per character.
+    ex = docs.select(key, text, F.explode(positions).alias("p")).select(
+        key, F.when(F.col("p.i") == 1, t).alias(text), "p.*"
     )
-    ex = docs.select(key, text, F.explode(positions).alias("p")).select(key, text, "p.*")
     for n in lengths:
         hits = dictionary.words.where(F.length("word") == n).select(
             F.col("word").alias(f"c{n}"), F.lit(True).alias(f"m{n}")
         )
         ex = ex.join(F.broadcast(hits) if dictionary.broadcast else hits, f"c{n}", "left")
+    cut = dictionary.cut_class
     best = F.lit(1)
     for n in lengths:  # the last test wrapped is the longest length, so it wins
         best = F.when(F.col(f"m{n}").isNotNull(), F.lit(n)).otherwise(best)
+    # n = 0 marks a cut character; computed here, in generated code, not in the walk.
+    best = F.when(F.col("ch").rlike(cut), F.lit(0)).otherwise(best)
     gathered = ex.groupBy(key).agg(
         F.max(F.when(F.col("i") == 1, t)).alias(text),
         F.array_sort(F.collect_list(F.struct(F.col("i"), best.alias("n")))).alias("best"),
     )
-    cut = dictionary.cut_class
     start = F.struct(F.lit(1).alias("nxt"), F.array().cast("array<string>").alias("words"))
 
     def step(acc, i):
         n = F.element_at(F.col("best"), i)["n"]
         take = F.struct((i + n).alias("nxt"), F.concat(acc["words"], F.array(F.substring(t, i, n))).alias("words"))
         skip = F.struct((i + 1).alias("nxt"), acc["words"].alias("words"))
-        return F.when(i < acc["nxt"], acc).when(F.substring(t, i, 1).rlike(cut), skip).otherwise(take)
+        return F.when(i < acc["nxt"], acc).when(n == 0, skip).otherwise(take)
 
     walked = F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), start, step)["words"]
     empty = F.array().cast("array<string>")
