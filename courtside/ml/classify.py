@@ -25,7 +25,8 @@ def bayes_pipeline(words: str = "words", smoothing: float = 1.0) -> Pipeline:
     """Term counts, IDF = ln((N + 1) / (df + 1)) over the training rows, unit L2 length,
     multinomial naive Bayes."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol=words, outputCol="_tf", vocabSize=1 << 22),
+        # No vocabulary cap: every training term is a feature, as the weights require.
+        CountVectorizer(inputCol=words, outputCol="_tf", vocabSize=(1 << 31) - 1),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_x", p=2.0),
         NaiveBayes(featuresCol="_x", labelCol="_y", smoothing=smoothing, modelType="multinomial"),

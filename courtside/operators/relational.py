@@ -145,3 +145,14 @@ def lookup_join(fact: DataFrame, keys: DataFrame, on, max_broadcast_rows: int |
 
     side = bounded_broadcast(keys, max_broadcast_rows) if max_broadcast_rows else keys
     return fact.join(side, on, "left_semi")
+
+
+def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:
+    """Distinct values of ``col`` numbered 0..n-1 without gathering them anywhere: each
+    partition is numbered locally and shifted by the sizes of the partitions before it
+    (``zipWithIndex``, one extra count job), as models with integer ids need."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    distinct = df.select(col).distinct()
+    schema = StructType([distinct.schema.fields[0], StructField(id_col, IntegerType(), False)])
+    return distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1]))).toDF(schema)

@@ -82,20 +82,18 @@ def factorize_team_follows(spark: SparkSession, folder: str, rank: int = 20, ite
                            reg: float = 0.1) -> DataFrame:
     """User factor vectors from follow counts by alternating least squares (implicit
     feedback: a count is a strength of preference)."""
-    from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
 
+    from courtside.operators.relational import consecutive_ids
+
     teams = prefs.repair_team_rows(read_table(spark, folder, "followed_teams"))
-    counts = teams.groupBy("usercode", "name").agg(F.count(F.lit(1)).cast("float").alias("n"))
-    users = StringIndexer(inputCol="usercode", outputCol="u").fit(counts)
-    items = StringIndexer(inputCol="name", outputCol="i").fit(counts)
-    data = items.transform(users.transform(counts)).select(
-        F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), "n"
-    )
+    counts = materialize(teams.groupBy("usercode", "name").agg(F.count(F.lit(1)).cast("float").alias("n")))
+    users = materialize(consecutive_ids(counts, "usercode", "u"))
+    items = consecutive_ids(counts, "name", "i")
+    data = counts.join(users, "usercode").join(items, "name").select("u", "i", "n")
     model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="u", itemCol="i", ratingCol="n",
                 implicitPrefs=True, seed=11).fit(data)
-    ids = spark.createDataFrame(list(enumerate(users.labels)), "id INT, usercode STRING")
-    return model.userFactors.join(ids, model.userFactors.id == ids.id).select("usercode", "features")
+    return model.userFactors.join(users, model.userFactors.id == users.u).select("usercode", "features")
 
 
 # ---- comment classifiers ------------------------------------------------------------

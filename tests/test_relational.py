@@ -79,3 +79,10 @@ def test_vector_summary_and_assembly(spark):
     assert s.mean == [2.0, 4.0] and s.variance == [2.0, 8.0]
     a = assemble_features(spark.createDataFrame([(1, 2.5)], "x int, y double"), ["x", "y"]).first()
     assert list(a.features) == [1.0, 2.5]
+
+
+def test_consecutive_ids_are_dense_and_unique(spark):
+    df = spark.createDataFrame([(f"u{i % 37}",) for i in range(200)], "u string").repartition(5)
+    ids = r.consecutive_ids(df, "u", "id").collect()
+    assert sorted(x.id for x in ids) == list(range(37))
+    assert len({x.u for x in ids}) == 37
