@@ -33,9 +33,13 @@ def stream_daily_area_sales(spark: SparkSession, folder: str, checkpoint: str |
 
 def stream_sliding_area_sales(spark: SparkSession, folder: str, length: str = "10 seconds", slide: str = "2 seconds",
                               checkpoint: str | None = None, sink: str | None = None, source: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None, watermark: str | None = None) -> DataFrame:
+    """Sliding-window sales. ``watermark`` (an event-time delay) lets closed windows
+    leave the state store; orders later than it are then discarded."""
     ckpt, out = _paths(spark, "sliding_area_sales", checkpoint, sink)
-    orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files))
+    orders = jobs.valid_order_stream(
+        _source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files), event_delay=watermark
+    )
     jobs.run_to_end(jobs.sliding_area_sales(orders, length, slide), out, ckpt, "update")
     changes = read_batches(
         spark, out, "window_start TIMESTAMP, window_end TIMESTAMP, area_id INT, amount BIGINT, orders BIGINT"

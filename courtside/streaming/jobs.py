@@ -65,11 +65,17 @@ def drop_replays(stream: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
     return stream.withWatermark("arrival_ts", delay).dropDuplicates(["msg_offset", "arrival_ts"])
 
 
-def valid_order_stream(stream: DataFrame) -> DataFrame:
+def valid_order_stream(stream: DataFrame, event_delay: str | None = None) -> DataFrame:
+    """Valid, de-duplicated orders.
+
+    By default replays are dropped under a watermark on the arrival time and no event-time
+    state is ever dropped. With ``event_delay`` the watermark is on the order's own time
+    instead (a stream has one watermark): replays are dropped by (msg_offset, order_time),
+    and orders later than the delay are discarded, so windowed state can expire too."""
     o = order_fields("value")
-    return (
-        drop_replays(stream)
-        .withColumn("o", o)
+    src = stream if event_delay else drop_replays(stream)
+    valid = (
+        src.withColumn("o", o)
         .where(F.col("o.reason").isNull())
         .select(
             "msg_offset",
@@ -81,6 +87,9 @@ def valid_order_stream(stream: DataFrame) -> DataFrame:
             "arrival_ts",
         )
     )
+    if event_delay:
+        valid = valid.withWatermark("order_time", event_delay).dropDuplicates(["msg_offset", "order_time"])
+    return valid
 
 
 def daily_area_sales(orders: DataFrame) -> DataFrame:
@@ -91,15 +100,14 @@ def daily_area_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def sliding_area_sales(orders: DataFrame, length: str = "10 seconds", slide: str = "2 seconds",
-                       watermark: str | None = None) -> DataFrame:
+def sliding_area_sales(orders: DataFrame, length: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
     """Amount per area over event-time windows ``length`` long every ``slide``.
 
-    Each order lands in length/slide windows. With ``watermark`` set, windows older
-    than the watermark are closed and their state dropped."""
-    src = orders.withWatermark("order_time", watermark) if watermark else orders
+    Each order lands in length/slide windows. When ``orders`` carries an event-time
+    watermark (``valid_order_stream(..., event_delay=...)``), windows older than the
+    watermark are closed and their state dropped."""
     return (
-        src.groupBy(F.window("order_time", length, slide).alias("w"), "area_id")
+        orders.groupBy(F.window("order_time", length, slide).alias("w"), "area_id")
         .agg(F.sum("amount").cast("bigint").alias("amount"), F.count(F.lit(1)).alias("orders"))
         .select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "area_id", "amount", "orders"

@@ -83,3 +83,16 @@ def test_database_target_is_checked_before_start(spark):
     with pytest.raises(ValueError):
         check_jdbc_target(df.select("a"), "orders; drop table x")
     check_jdbc_target(df.select("a"), "sales.orders")
+
+
+def test_bounded_state_options_keep_in_order_results(spark, scratch):
+    """With arrival-ordered input and generous bounds, bounding state changes nothing."""
+    folder = data_dir("sf0.001")
+    staged = f"{scratch}/staged"
+    _split_by_arrival(spark, folder, "visit_messages", staged, 1)
+    got = plans.stream_daily_uv(spark, folder, checkpoint=f"{scratch}/c1", sink=f"{scratch}/s1",
+                                source=staged, state_days="400 days")
+    assert_same(got, folder, plans.STREAM_DAILY_UV_SQL)
+    got = plans.stream_sliding_area_sales(spark, folder, checkpoint=f"{scratch}/c2", sink=f"{scratch}/s2",
+                                          watermark="400 days")
+    assert_same(got, folder, plans.STREAM_SLIDING_AREA_SALES_SQL)
