@@ -198,3 +198,25 @@ def visitor_return_rate(track_log: DataFrame, within_days: int = 7) -> DataFrame
         .agg(F.count(F.lit(1)).alias("visitors"), F.count_if("returned").alias("returned"))
         .withColumn("return_rate", F.col("returned").cast("double") / F.col("visitors"))
     )
+
+
+def referer_campaign_traffic(track_log: DataFrame) -> DataFrame:
+    """PV and UV per day and campaign named in the referer: the traffic a sale page sends
+    on. A referer holding 'sale' without a '<sale>/<name>' match is the null campaign."""
+    return (
+        track_log.where(F.col("referer").contains(CAMPAIGN_PREFIX))
+        .groupBy(event_day().alias("date"), section_name("referer", CAMPAIGN_PREFIX).alias("campaign"))
+        .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("guid").alias("uv"))
+    )
+
+
+def session_entry_pages(track_log: DataFrame) -> DataFrame:
+    """Per day, the entry url of each session (its first hit with a url, by track time then
+    log id) and how many sessions enter there. ``min_by`` is a partial aggregate, so a long
+    session is reduced before its rows are shuffled."""
+    first = (
+        track_log.where(has_url() & (F.length("session_id") > 0))
+        .groupBy(event_day().alias("date"), "session_id")
+        .agg(F.min_by("url", F.struct("track_time", "log_id")).alias("entry_url"))
+    )
+    return first.groupBy("date", "entry_url").agg(F.count(F.lit(1)).alias("sessions"))

@@ -207,6 +207,14 @@ def visitor_return_rate(spark: SparkSession, folder: str, within_days: int = 7)
     return ops.visitor_return_rate(_track_log(spark, folder), within_days)
 
 
+def referer_campaign_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.referer_campaign_traffic(_track_log(spark, folder))
+
+
+def session_entry_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.session_entry_pages(_track_log(spark, folder))
+
+
 # Default url patterns for hit tagging: match, news and video pages with their ids.
 URL_PATTERNS = {"match_tag": "match/[0-9]+", "news_tag": "news/[0-9]+", "video_tag": "video/[0-9]+"}
 
@@ -385,3 +393,20 @@ SELECT day, count(*) AS visitors, count(*) FILTER (WHERE returned) AS returned,
        (count(*) FILTER (WHERE returned))::DOUBLE / count(*) AS return_rate
 FROM r GROUP BY day
 """
+
+REFERER_CAMPAIGN_TRAFFIC_SQL = """
+SELECT substr(track_time, 1, 10) AS date,
+       CASE WHEN regexp_matches(referer, 'sale/[A-Za-z0-9]+')
+            THEN lower(substr(regexp_extract(referer, 'sale/[A-Za-z0-9]+'), 6)) END AS campaign,
+       count(*) AS pv, count(DISTINCT guid) AS uv
+FROM track_log WHERE contains(referer, 'sale')
+GROUP BY 1, 2
+"""
+
+SESSION_ENTRY_PAGES_SQL = """
+WITH f AS (
+  SELECT substr(track_time, 1, 10) AS date, session_id, arg_min(url, (track_time, log_id)) AS entry_url
+  FROM track_log WHERE url IS NOT NULL AND length(url) > 0 AND length(session_id) > 0
+  GROUP BY 1, 2)
+SELECT date, entry_url, count(*) AS sessions FROM f GROUP BY 1, 2
+"""

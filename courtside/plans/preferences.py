@@ -56,6 +56,12 @@ def team_follow_share(spark: SparkSession, folder: str, out_path: str | None = N
     return share
 
 
+def league_follow_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and league: follow rows, the user's total and the league's share (a null
+    league is its own group), the league-level view of team_follow_share."""
+    return ops.preference_share(_teams(spark, folder), "usercode", ["league"])
+
+
 def team_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return ops.baskets(_teams(spark, folder), "usercode", "name")
 
@@ -221,3 +227,10 @@ r AS (SELECT league, CAST(row_number() OVER (PARTITION BY league ORDER BY follow
              name, followers FROM f)
 SELECT * FROM r WHERE rank <= 3
 """
+
+LEAGUE_FOLLOW_SHARE_SQL = f"""
+WITH c AS (SELECT usercode, league, count(*) AS cnt FROM ({_TEAMS_REPAIRED}) GROUP BY ALL)
+SELECT usercode, league, cnt AS "count", CAST(sum(cnt) OVER (PARTITION BY usercode) AS BIGINT) AS "sum",
+       cnt::DOUBLE / sum(cnt) OVER (PARTITION BY usercode) AS ratio
+FROM c
+"""

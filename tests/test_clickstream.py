@@ -20,6 +20,8 @@ CASES = [
     ("province_daily_traffic", plans.PROVINCE_DAILY_TRAFFIC_SQL),
     ("hourly_traffic_profile", plans.HOURLY_TRAFFIC_PROFILE_SQL),
     ("visitor_return_rate", plans.VISITOR_RETURN_RATE_SQL),
+    ("referer_campaign_traffic", plans.REFERER_CAMPAIGN_TRAFFIC_SQL),
+    ("session_entry_pages", plans.SESSION_ENTRY_PAGES_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("team_matrix_text_round_trip", plans.TEAM_MATRIX_TEXT_ROUND_TRIP_SQL),
     ("team_feature_summary", plans.TEAM_FEATURE_SUMMARY_SQL),
     ("top_teams_per_league", plans.TOP_TEAMS_PER_LEAGUE_SQL),
+    ("league_follow_share", plans.LEAGUE_FOLLOW_SHARE_SQL),
 ]
 
 
