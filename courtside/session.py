@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,8 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh temporary folder, as in tests.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -43,10 +44,10 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, never used path under the shared folder, for one run's output."""
-    return shared_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else shared_path(
-        spark, f"run-{uuid.uuid4().hex[:12]}"
-    )
+    """A new, never used path under the shared folder for one run's output, e.g.
+    ``fresh_path(spark, "exports", "team_matrix")`` -> ``.../exports/team_matrix-<random>``."""
+    *folders, name = parts or ("run",)
+    return shared_path(spark, *folders, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -57,16 +58,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once to the shared checkpoint folder and returns a DataFrame that
     reads it back. Used where one result feeds several passes (a join with its own
