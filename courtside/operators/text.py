@@ -1,8 +1,10 @@
 """Comment text: dictionary segmentation, stop-word removal, tokens, term statistics.
 
 Segmentation is a forward longest-match walk written as a Spark ``aggregate`` over the
-character positions of each text. The dictionary is small and its size is checked; it
-is shipped with the plan as a literal map, so segmenting needs no join and no shuffle."""
+character positions of each text. Dictionary matches are found with hash joins of each
+position's candidate pieces against the word table (broadcast when its size is within
+bounds), and the positions are gathered back on the partitioning the input already has,
+so segmenting adds no shuffle of its own."""
 
 from __future__ import annotations
 
@@ -14,8 +16,10 @@ from pyspark.sql.types import DoubleType
 
 from courtside.session import materialize
 
-# Largest dictionary embedded in a plan; a segmenting dictionary holds far fewer words.
+# Largest word table broadcast into the lookups; a larger one is joined with a shuffle.
 MAX_DICTIONARY_WORDS = 500_000
+# Stop words and punctuation travel with the plan as a small literal set.
+MAX_STOP_WORDS = 10_000
 STOP_TAGS = ("stop", "w")
 
 
@@ -26,10 +30,10 @@ class Dictionary:
     read to the driver, with a size check; the word list itself stays a DataFrame that
     is broadcast into hash joins when its size is within ``max_words``."""
 
-    def __init__(self, table: DataFrame, max_words: int = MAX_DICTIONARY_WORDS):
-        small = table.where(F.col("tag").isin(*STOP_TAGS)).select("word", "tag").limit(max_words + 1).collect()
-        if len(small) > max_words:
-            raise ValueError(f"more than {max_words} stop words")
+    def __init__(self, table: DataFrame, max_words: int = MAX_DICTIONARY_WORDS, max_stop: int = MAX_STOP_WORDS):
+        small = table.where(F.col("tag").isin(*STOP_TAGS)).select("word", "tag").limit(max_stop + 1).collect()
+        if len(small) > max_stop:
+            raise ValueError(f"more than {max_stop} stop words and punctuation entries")
         self.cut_chars = sorted({r.word for r in small if r.tag == "w" and len(r.word) == 1})
         extra = "".join(re.escape(c) for c in self.cut_chars)
         self.cut_class = r"[^\p{L}\p{Nd}]" + (f"|[{extra}]" if extra else "")
