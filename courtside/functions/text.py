@@ -36,3 +36,12 @@ def strip_trailing(col, ch: str) -> Column:
     """Drops one trailing ``ch``."""
     c = _c(col)
     return F.when(F.endswith(c, F.lit(ch)), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
+def row_dump_fields(line) -> Column:
+    """Fields of a saved row dump such as '[a,b,c]' or '([id,x,y)': one leading '(' and
+    one leading '[' dropped, one trailing ')' and one trailing ']' dropped, then split on
+    commas (empty fields kept)."""
+    t = strip_leading(strip_leading(line, "("), "[")
+    t = strip_trailing(strip_trailing(t, ")"), "]")
+    return F.split(t, ",", -1)

@@ -125,3 +125,14 @@ def item_count_summary(df: DataFrame, user: str, item: str) -> DataFrame:
         (F.col("s1") / u).alias("mean"),
         (F.when(F.lit(users) > 1, F.greatest(var, F.lit(0.0)))).alias("variance"),
     )
+
+
+def recover_row_dumps(lines: DataFrame, names: list[str] | None = None, col: str = "value") -> DataFrame:
+    """Row dumps back as columns ``names`` (missing fields null), or without names as
+    ``id`` (first field) plus ``items`` (the other fields)."""
+    from courtside.functions.text import row_dump_fields
+
+    f = row_dump_fields(col)
+    if names:
+        return lines.select(*[F.get(f, i).alias(n) for i, n in enumerate(names)])
+    return lines.select(F.get(f, 0).alias("id"), F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0))).alias("items"))

@@ -128,3 +128,16 @@ def test_formula_features(spark):
     rows = plans.formula_features(spark, data_dir("sf0.01")).collect()
     assert rows and all(r.label in (0.0, 1.0) for r in rows)
     assert len({len(r.features) for r in rows}) == 1
+
+
+def test_row_dumps_back_to_columns_and_items(spark):
+    from courtside.operators.preferences import recover_row_dumps
+
+    # Made-up dump lines in the two saved shapes.
+    lines = spark.createDataFrame([("[u1,Team A,club,League X]",), ("u2,Team B,club,League Y",), ("[u3,Team C,club",)],
+                                  "value string")
+    got = [tuple(r) for r in recover_row_dumps(lines, ["usercode", "name", "type", "league"]).collect()]
+    assert got == [("u1", "Team A", "club", "League X"), ("u2", "Team B", "club", "League Y"), ("u3", "Team C", "club", None)]
+    baskets = spark.createDataFrame([("([7,a,b)",), ("(9)",)], "value string")
+    got = [(r.id, r.items) for r in recover_row_dumps(baskets).collect()]
+    assert got == [("7", ["a", "b"]), ("9", [])]
