@@ -114,6 +114,7 @@ def test_term_statistics_match_brute_force(spark):
 def test_segment_edge_cases(spark, max_words):
     from courtside.operators.text import Dictionary, segment_docs
 
+    # A tiny dictionary and texts made up for the test.
     words = spark.createDataFrame(
         [("比赛", 1, "n"), ("比赛结果", 1, "n"), ("结果", 1, "n"), ("，", 1, "w"), ("的", 1, "stop"), ("ab", 1, "n")],
         "word string, weight bigint, tag string",

@@ -38,6 +38,7 @@ def test_order_time_round_trip(spark):
 def test_mixed_time_layouts(spark):
     from courtside.functions.times import parse_mixed_time
 
+    # Time texts made up for the test, including invalid dates and unsupported layouts.
     cases = {
         "2028-02-29 10:11:12": dt.datetime(2028, 2, 29, 10, 11, 12),
         "2028-02-29 10:11:12.345": dt.datetime(2028, 2, 29, 10, 11, 12, 345000),

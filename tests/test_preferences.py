@@ -83,6 +83,7 @@ def test_exact_support_threshold():
 def test_conf_json_variants(spark):
     from courtside.functions.json_settings import json_settings
 
+    # Configuration records made up for the test, including deliberately broken ones.
     rows = [
         ("1", '"{""top_menu"":""1,3"",""onlycare"":""0"",""room_id"":""5""}"'),
         ("2", '{"top_menu":"2,4","onlycare":1,"room_id":91160}'),

@@ -34,6 +34,7 @@ def test_joins_with_defaults_and_sums(spark):
 def test_filters(spark):
     df = spark.range(0, 20).withColumnRenamed("id", "id")
     assert [x.id for x in r.filter_range(df, "id", 10, 15).orderBy("id").collect()] == list(range(10, 16))
+    # Lines made up for the test: trailing separator, short, blank, long and a header.
     lines = spark.createDataFrame([("a,b,c,",), ("a,b",), ("  ",), ("a,b,c,d",), ("id,x,y,z",)], "v string")
     assert r.filter_well_formed(lines, "v", ",", 3, 3).count() == 1
     assert r.filter_like(lines, "v", "id,%", negate=True).count() == 4

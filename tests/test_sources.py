@@ -8,6 +8,7 @@ from courtside.sources.versioned import complete_versions, read_version, write_v
 def test_text_and_delimited_fields(spark, scratch):
     path = f"{scratch}/lines"
     with open(path, "w", encoding="utf-8") as fh:
+        # Lines made up for the test: a trailing separator, a bad number, a blank and a short line.
         fh.write("1|a|2.5|\n2|b|x\n\n3\n")
     lines = files.scan_text(spark, path)
     got = files.scan_delimited(lines, "|", {0: ("id", "int"), 1: ("name", "string"), 2: ("score", "double"), 3: ("extra", "string")}).collect()
@@ -15,6 +16,7 @@ def test_text_and_delimited_fields(spark, scratch):
 
 
 def test_csv_json_and_parquet_readers(spark, scratch):
+    # A headerless CSV made up for the test, with a repeated header row and empty fields.
     with open(f"{scratch}/s.csv", "w") as fh:
         fh.write("1,u1,on\nid,usercode,val\n2,,\n")
     rows = files.scan_csv(spark, f"{scratch}/s.csv", "id STRING, usercode STRING, val STRING").collect()
