@@ -21,9 +21,11 @@ def clean_han_text(text) -> Column:
 
 
 def letter_digit_tokens(text) -> Column:
-    """Maximal runs of letters or digits, lower-cased, in text order."""
+    """Maximal runs of letters or digits in text order, each lower-cased after it is found
+    (lower-casing first could add combining marks that split a run)."""
     t = _c(text)
-    return F.when(t.isNull(), F.lit(None)).otherwise(F.regexp_extract_all(F.lower(t), F.lit(WORD_CHARS), 0))
+    runs = F.regexp_extract_all(t, F.lit(WORD_CHARS), 0)
+    return F.when(t.isNull(), F.lit(None)).otherwise(F.transform(runs, lambda w: F.lower(w)))
 
 
 def strip_leading(col, ch: str) -> Column:

@@ -147,8 +147,8 @@ SELECT DISTINCT comment_id, regexp_replace(content, '[^一-龥A-Za-z]', ' ', 'g'
 
 TOKENIZE_COMMENTS_SQL = r"""
 WITH c AS (SELECT DISTINCT comment_id, content FROM comments)
-SELECT comment_id, regexp_extract_all(lower(content), '[\pL\p{Nd}]+') AS tokens,
-       CAST(len(regexp_extract_all(lower(content), '[\pL\p{Nd}]+')) AS INTEGER) AS n_tokens
+SELECT comment_id, list_transform(regexp_extract_all(content, '[\pL\p{Nd}]+'), lambda w: lower(w)) AS tokens,
+       CAST(len(regexp_extract_all(content, '[\pL\p{Nd}]+')) AS INTEGER) AS n_tokens
 FROM c
 """
 

@@ -129,3 +129,12 @@ def test_segment_edge_cases(spark, max_words):
     assert got[2] == [] and got[3] == []
     assert got[4] == ["ab", "c", "ab"]
     assert got[5] == ["比", "赛"]
+
+
+def test_tokens_are_found_before_lower_casing(spark):
+    from courtside.functions.text import letter_digit_tokens
+
+    # Text made up for the test: a capital dotted I lower-cases to two code points.
+    df = spark.createDataFrame([("İstanbul 2-1 GOAL!!",), ("",), ("。！",)], "t string")
+    got = [r.x for r in df.select(letter_digit_tokens("t").alias("x")).collect()]
+    assert got == [["i̇stanbul", "2", "1", "goal"], [], []]
