@@ -122,6 +122,23 @@ def comment_spam_groups(spark: SparkSession, folder: str, min_ids: int = 2) -> D
     )
 
 
+def room_comment_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per match room and day of posting: comments (distinct ids), distinct users, labelled
+    comments and the share of those labelled abusive ('positive'). Comments without a room
+    form the null room."""
+    c = comments_table(spark, folder).dropDuplicates(["comment_id"])
+    return (
+        c.groupBy("room_id", F.to_date("posted_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("comments"),
+            F.count_distinct("usercode").alias("users"),
+            F.count("label").alias("labelled"),
+            F.count_if(F.col("label") == "positive").alias("abusive"),
+        )
+        .withColumn("abusive_share", F.try_divide(F.col("abusive").cast("double"), F.col("labelled").cast("double")))
+    )
+
+
 # Per-label sampling rates and seeds that balance abusive and normal comments.
 REBALANCE_PLAN = {"negative": (0.1, 110), "positive": (0.017, 118)}
 
@@ -193,3 +210,12 @@ SELECT content, count(DISTINCT comment_id) AS ids, count(DISTINCT usercode) AS u
 FROM comments WHERE regexp_matches(content, '[\pL\p{Nd}]')
 GROUP BY content HAVING count(DISTINCT comment_id) >= 2
 """
+
+ROOM_COMMENT_ACTIVITY_SQL = """
+WITH c AS (SELECT DISTINCT comment_id, room_id, usercode, label, posted_at FROM comments)
+SELECT room_id, CAST(posted_at AS DATE) AS day, count(*) AS comments, count(DISTINCT usercode) AS users,
+       count(label) AS labelled, count(*) FILTER (WHERE label = 'positive') AS abusive,
+       CASE WHEN count(label) > 0 THEN (count(*) FILTER (WHERE label = 'positive'))::DOUBLE / count(label) END
+         AS abusive_share
+FROM c GROUP BY 1, 2
+"""

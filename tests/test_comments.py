@@ -18,6 +18,7 @@ CASES = [
     ("comment_train_test_split", plans.COMMENT_TRAIN_TEST_SPLIT_SQL),
     ("rebalance_comment_classes", plans.REBALANCE_COMMENT_CLASSES_SQL),
     ("comment_spam_groups", plans.COMMENT_SPAM_GROUPS_SQL),
+    ("room_comment_activity", plans.ROOM_COMMENT_ACTIVITY_SQL),
 ]
 
 
