@@ -148,11 +148,21 @@ def lookup_join(fact: DataFrame, keys: DataFrame, on, max_broadcast_rows: int |
 
 
 def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:
-    """Distinct values of ``col`` numbered 0..n-1 without gathering them anywhere: each
-    partition is numbered locally and shifted by the sizes of the partitions before it
-    (``zipWithIndex``, one extra count job), as models with integer ids need."""
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    distinct = df.select(col).distinct()
-    schema = StructType([distinct.schema.fields[0], StructField(id_col, IntegerType(), False)])
-    return distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1]))).toDF(schema)
+    """Distinct values of ``col`` numbered 0..n-1, all on the JVM and without gathering the
+    values anywhere. Each row gets its partition number and its position in the
+    partition (``monotonically_increasing_id``); the result is checkpointed so the numbers
+    are fixed; each partition's offset is the running sum of the partition sizes before
+    it, computed on the small one-row-per-partition count table and broadcast back."""
+    from courtside.session import materialize
+
+    tagged = materialize(
+        df.select(col).distinct().select(
+            col, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
+        )
+    )
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a single ordered window over it is small by construction.
+    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_p").select(col, (F.col("_off") + local).cast("int").alias(id_col))
