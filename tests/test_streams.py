@@ -96,3 +96,15 @@ def test_bounded_state_options_keep_in_order_results(spark, scratch):
     got = plans.stream_sliding_area_sales(spark, folder, checkpoint=f"{scratch}/c2", sink=f"{scratch}/s2",
                                           watermark="400 days")
     assert_same(got, folder, plans.STREAM_SLIDING_AREA_SALES_SQL)
+
+
+def test_replayed_batch_replaces_its_rows(spark, scratch):
+    from courtside.streaming.sinks import batch_writer, read_batches
+
+    write = batch_writer(f"{scratch}/sink")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "msg_offset bigint, amount int")
+    write(first, 0)
+    write(spark.createDataFrame([(3, 30)], "msg_offset bigint, amount int"), 1)
+    write(first, 0)  # the same batch delivered again after a failure
+    rows = sorted((r.msg_offset, r.batch_id) for r in read_batches(spark, f"{scratch}/sink", "msg_offset BIGINT, amount INT").collect())
+    assert rows == [(1, 0), (2, 0), (3, 1)]
