@@ -8,14 +8,21 @@ so segmenting adds no shuffle of its own."""
 
 from __future__ import annotations
 
+import sys
+
 import re
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from courtside.session import materialize
 
+# Functions of this module run in Python workers; ship them by value so executors do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest word table broadcast into the lookups; a larger one is joined with a shuffle.
 MAX_DICTIONARY_WORDS = 500_000
 # Stop words and punctuation travel with the plan as a small literal set.

@@ -7,7 +7,10 @@ with a watermark on the arrival time, so the de-duplication state stays bounded.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -15,6 +18,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from courtside.functions.messages import message_words, order_fields, visit_fields
 from courtside.streaming.sinks import batch_writer
 
+# Functions of this module run in Python workers; ship them by value so executors do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ORDER_DDL = "msg_offset BIGINT, broker_partition INT, msg_key STRING, value STRING, arrival_ts TIMESTAMP"
 VISIT_DDL = "msg_offset BIGINT, broker_partition INT, value STRING, arrival_ts TIMESTAMP"
 WORD_DDL = "msg_offset BIGINT, value STRING, arrival_ts TIMESTAMP"
