@@ -88,6 +88,13 @@ def daily_visit_backfill(
     )
 
 
+def daily_visit_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily visit report for every ``ds`` of the log in one aggregation plan, without
+    writing the report table (the backfill gives the same rows, one partition per day)."""
+    log = _track_log(spark, folder).where(ops.has_url())
+    return ops.daily_visit(log.select(F.col("ds").alias("date"), "session_id", "guid"))
+
+
 def parsed_track_lines(spark: SparkSession, folder: str) -> DataFrame:
     """track_lines with the decoded struct ``f`` of each line."""
     use_utc(spark)

@@ -99,3 +99,8 @@ def test_report_reads_only_its_partition_of_a_partitioned_log(spark, scratch):
     from_flat = plans.daily_visit_report(spark, flat, day="2027-12-28", table="dv_flat_test",
                                          location=f"{scratch}/dv2").collect()
     assert from_parts == from_flat and from_parts
+
+
+def test_all_days_report_equals_backfill(spark):
+    folder = data_dir("sf0.01")
+    assert_same(plans.daily_visit_all_days(spark, folder), folder, plans.DAILY_VISIT_BACKFILL_SQL)
