@@ -22,3 +22,29 @@ def test_samples_and_splits_ignore_partitioning(spark, ids, parts, fraction):
     split = sampling.train_test_split(many, "k", fraction, 1234).collect()
     assert len(split) == len(ids) and {r.split for r in split} <= {"train", "test"}
     assert {r.k for r in split if r.split == "train"}.isdisjoint({r.k for r in split if r.split == "test"})
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(
+    st.tuples(st.sampled_from(["d1", "d2"]), st.sampled_from(["", "s1", "s2", "s3"]), st.sampled_from(["", "g1", "g2", "G3"])),
+    min_size=1, max_size=40,
+))
+def test_daily_visit_matches_python(spark, rows):
+    from courtside.operators.clickstream import daily_visit
+
+    df = spark.createDataFrame(rows, "date string, session_id string, guid string")
+    got = {r.date: (r.pv, r.uv, r.second_num, r.session_num) for r in daily_visit(df).collect()}
+    expected = {}
+    for d in {r[0] for r in rows}:
+        sessions = {}
+        for day, s, g in rows:
+            if day == d:
+                hits, best = sessions.get(s, (0, None))
+                sessions[s] = (hits + 1, g if best is None or g > best else best)
+        expected[d] = (
+            sum(h for h, _ in sessions.values()),
+            len({g for _, g in sessions.values()}),
+            sum(1 for h, _ in sessions.values() if h >= 2),
+            len(sessions),
+        )
+    assert got == expected
