@@ -56,6 +56,21 @@ def stream_seeded_area_totals(spark: SparkSession, folder: str, checkpoint: str
     return read_batches(spark, out, jobs.SEEDED_SCHEMA).drop("batch_id")
 
 
+def stream_area_sales_alerts(spark: SparkSession, folder: str, threshold: int = 1000, checkpoint: str | None = None,
+                             sink: str | None = None, source: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Per order message: the running total of its day and area (started from the opening
+    amounts) and whether this message made the total reach ``threshold``. The flag is a
+    projection on the stateful running totals, so it needs no state of its own."""
+    ckpt, out = _paths(spark, "area_sales_alerts", checkpoint, sink)
+    orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files))
+    openings = bounded_broadcast(read_table(spark, folder, "area_openings"))
+    totals = jobs.seeded_area_totals(orders, openings)
+    crossed = (F.col("running_total") >= threshold) & (F.col("running_total") - F.col("amount") < threshold)
+    jobs.run_to_end(totals.withColumn("crossed", crossed), out, ckpt, "append")
+    return read_batches(spark, out, jobs.SEEDED_SCHEMA + ", crossed BOOLEAN").drop("batch_id")
+
+
 def stream_daily_uv(spark: SparkSession, folder: str, checkpoint: str | None = None, sink: str | None = None,
                     source: str | None = None, max_files: int | None = None, state_days: str | None = None) -> DataFrame:
     ckpt, out = _paths(spark, "daily_uv", checkpoint, sink)
@@ -152,6 +167,13 @@ SELECT msg_offset, k.area_key, amount,
 FROM k LEFT JOIN area_openings o ON o.area_key = k.area_key
 """
 
+STREAM_AREA_SALES_ALERTS_SQL = f"""
+WITH t AS ({STREAM_SEEDED_AREA_TOTALS_SQL})
+SELECT msg_offset, area_key, amount, running_total,
+       running_total >= 1000 AND running_total - amount < 1000 AS crossed
+FROM t
+"""
+
 _VISITS = r"""
 WITH p AS (SELECT string_split(value, ',') AS f FROM visit_messages),
 v AS (SELECT substr(f[1], 1, 10) AS date, f[2] AS guid FROM p

@@ -13,6 +13,7 @@ CASES = [
     ("stream_batch_word_count", plans.STREAM_BATCH_WORD_COUNT_SQL),
     ("stream_running_word_count", plans.STREAM_RUNNING_WORD_COUNT_SQL),
     ("stream_sales_to_database", plans.STREAM_SALES_TO_DATABASE_SQL),
+    ("stream_area_sales_alerts", plans.STREAM_AREA_SALES_ALERTS_SQL),
 ]
 
 
