@@ -166,3 +166,42 @@ def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:
     offsets = sizes.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
     local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
     return tagged.join(F.broadcast(offsets), "_p").select(col, (F.col("_off") + local).cast("int").alias(id_col))
+
+
+def ordered_index(df: DataFrame, order: list, idx: str = "_idx") -> DataFrame:
+    """Rows numbered 0..n-1 in a global order. The sort range-partitions on the whole key,
+    so even one heavy key is spread over many tasks; each task's rows are numbered
+    locally and shifted by the sizes of the partitions before it. The numbered rows are
+    checkpointed, so the numbers are fixed for every later use."""
+    from courtside.session import materialize
+
+    tagged = materialize(
+        df.orderBy(*order).select(
+            *df.columns, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
+        )
+    )
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a single ordered window over it is small by construction.
+    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_p").select(*df.columns, (F.col("_off") + local).alias(idx))
+
+
+def value_changes(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Per key: rows and how often ``value`` differs from the previous row's in ``order``
+    (null-safe). Each row is joined with its predecessor by global row number instead of
+    a window per key, so a key holding a large share of the rows is still spread evenly."""
+    numbered = ordered_index(df.select(*keys, *order, value), [*keys, *order])
+    prev = numbered.select(
+        *[F.col(k).alias(f"_prev_{k}") for k in keys], F.col(value).alias("_prev_v"), (F.col("_idx") + 1).alias("_idx")
+    )
+    same_key = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_prev_{k}") for k in keys])
+    changed = (
+        numbered.join(prev, "_idx")
+        .where(same_key & ~F.col(value).eqNullSafe(F.col("_prev_v")))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )
+    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(changed, keys, "left").fillna(0, ["changes"])

@@ -31,6 +31,16 @@ def settings_share(spark: SparkSession, folder: str) -> DataFrame:
     return ops.preference_share(chosen, "usercode", ["name", "val"])
 
 
+def setting_value_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and setting: rows (one per id) and how often the value changed from one
+    row to the next in createtime order (ties by id). Users without a usercode are left out."""
+    from courtside.operators.relational import value_changes
+
+    settings = ops.drop_header_rows(read_table(spark, folder, "user_settings"))
+    rows = settings.where(F.col("usercode").isNotNull()).select("id", "usercode", "name", "val", "createtime")
+    return value_changes(rows.dropDuplicates(["id"]), ["usercode", "name"], ["createtime", "id"], "val")
+
+
 def settings_top_ratio(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     return ops.top_ratio(settings_share(spark, folder), n)
 
@@ -234,3 +244,14 @@ SELECT usercode, league, cnt AS "count", CAST(sum(cnt) OVER (PARTITION BY userco
        cnt::DOUBLE / sum(cnt) OVER (PARTITION BY usercode) AS ratio
 FROM c
 """
+
+SETTING_VALUE_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (id) * FROM user_settings
+           WHERE NOT (id = 'id' AND name = 'name') AND usercode IS NOT NULL ORDER BY id),
+o AS (SELECT usercode, name, val,
+             lag(val) OVER (PARTITION BY usercode, name ORDER BY createtime, id) AS prev,
+             row_number() OVER (PARTITION BY usercode, name ORDER BY createtime, id) AS rn
+      FROM d)
+SELECT usercode, name, count(*) AS "rows", count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM val) AS changes
+FROM o GROUP BY 1, 2
+"""

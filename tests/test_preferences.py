@@ -19,6 +19,7 @@ CASES = [
     ("team_feature_summary", plans.TEAM_FEATURE_SUMMARY_SQL),
     ("top_teams_per_league", plans.TOP_TEAMS_PER_LEAGUE_SQL),
     ("league_follow_share", plans.LEAGUE_FOLLOW_SHARE_SQL),
+    ("setting_value_changes", plans.SETTING_VALUE_CHANGES_SQL),
 ]
 
 

@@ -87,3 +87,26 @@ def test_consecutive_ids_are_dense_and_unique(spark):
     ids = r.consecutive_ids(df, "u", "id").collect()
     assert sorted(x.id for x in ids) == list(range(37))
     assert len({x.u for x in ids}) == 37
+
+
+def test_value_changes_with_one_heavy_key(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [("hot", f"t{i:05d}", rnd.choice(["1", "0", None])) for i in range(3000)]
+    rows += [("cold", f"t{i:05d}", v) for i, v in enumerate(["1", "1", "0", None, None, "0"])]
+    df = spark.createDataFrame(rows, "k string, t string, v string").repartition(9)
+    got = {r.k: (r.rows, r.changes) for r in r_changes(df).collect()}
+
+    def expect(key):
+        vals = [v for k, _, v in sorted(rows) if k == key]
+        return len(vals), sum(1 for a, b in zip(vals, vals[1:]) if a != b)
+
+    assert got == {"hot": expect("hot"), "cold": expect("cold")} and got["cold"] == (6, 3)
+    idx = r.ordered_index(df, ["k", "t"]).orderBy("_idx").collect()
+    assert [x._idx for x in idx] == list(range(len(rows)))
+    assert [(x.k, x.t) for x in idx] == sorted((k, t) for k, t, _ in rows)
+
+
+def r_changes(df):
+    return r.value_changes(df, ["k"], ["t"], "v")
