@@ -41,6 +41,17 @@ def setting_value_changes(spark: SparkSession, folder: str) -> DataFrame:
     return value_changes(rows.dropDuplicates(["id"]), ["usercode", "name"], ["createtime", "id"], "val")
 
 
+def device_setting_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device (udid) and setting: the latest value by createtime, ties by the larger id,
+    with its time. ``max_by`` is a partial aggregate, so a device with many rows is
+    reduced before it is shuffled."""
+    settings = ops.drop_header_rows(read_table(spark, folder, "user_settings"))
+    latest = F.max_by(F.struct("val", "createtime"), F.struct("createtime", "id"))
+    return settings.groupBy("udid", "name").agg(latest.alias("_l")).select(
+        "udid", "name", F.col("_l.val").alias("val"), F.col("_l.createtime").alias("createtime")
+    )
+
+
 def settings_top_ratio(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     return ops.top_ratio(settings_share(spark, folder), n)
 
@@ -255,3 +266,9 @@ o AS (SELECT usercode, name, val,
 SELECT usercode, name, count(*) AS "rows", count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM val) AS changes
 FROM o GROUP BY 1, 2
 """
+
+DEVICE_SETTING_SNAPSHOT_SQL = """
+SELECT udid, name, arg_max(val, (createtime, id)) AS val, max(createtime) AS createtime
+FROM user_settings WHERE NOT (id = 'id' AND name = 'name')
+GROUP BY udid, name
+"""

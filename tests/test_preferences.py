@@ -20,6 +20,7 @@ CASES = [
     ("top_teams_per_league", plans.TOP_TEAMS_PER_LEAGUE_SQL),
     ("league_follow_share", plans.LEAGUE_FOLLOW_SHARE_SQL),
     ("setting_value_changes", plans.SETTING_VALUE_CHANGES_SQL),
+    ("device_setting_snapshot", plans.DEVICE_SETTING_SNAPSHOT_SQL),
 ]
 
 
