@@ -201,12 +201,27 @@ def running_word_counts(words_df: DataFrame) -> DataFrame:
     return words_df.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: the session's shuffle partitions, but no
+    more than twice the cluster's cores, as every micro-batch runs one task per partition.
+    The count is fixed in the checkpoint at the first start."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
 def start(df: DataFrame, sink_path: str, checkpoint: str, mode: str, foreach=None, available_now: bool = True):
     """Starts ``df`` with a batch-id keyed sink and returns the StreamingQuery."""
+    spark = df.sparkSession
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(foreach or batch_writer(sink_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
-    return writer.start()
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session settings when it starts; restore them right after.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
 
 
 def run_to_end(df: DataFrame, sink_path: str, checkpoint: str, mode: str, foreach=None) -> None:
