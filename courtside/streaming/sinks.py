@@ -54,6 +54,17 @@ def check_jdbc_target(df: DataFrame, table: str) -> None:
         raise TypeError(f"columns a database table cannot hold: {', '.join(bad)}")
 
 
+def _table_exists(conn, table: str) -> bool:
+    """Whether ``[schema.]table`` exists; databases store unquoted names in upper or lower case."""
+    schema, _, name = table.rpartition(".")
+    meta = conn.getMetaData()
+    for s_name, t_name in ((schema, name), (schema.upper(), name.upper()), (schema.lower(), name.lower())):
+        rs = meta.getTables(None, s_name or None, t_name, None)
+        if rs.next():
+            return True
+    return False
+
+
 def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, batch_rows: int = 1000):
     """foreachBatch function appending each batch to a JDBC table in round trips of
     ``batch_rows`` rows. Rows carry ``batch_id``; before inserting, rows of the same
@@ -65,8 +76,7 @@ def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, batc
         jvm = spark.sparkContext._jvm
         conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
         try:
-            meta = conn.getMetaData().getTables(None, None, table.upper(), None)
-            if meta.next():
+            if _table_exists(conn, table):
                 stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
                 stmt.setLong(1, batch_id)
                 stmt.executeUpdate()
