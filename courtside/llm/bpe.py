@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class PieceCache(dict):
-    """Ids of a piece as little-endian 32-bit integers, merged once per distinct piece."""
+    """Ids of a piece as 32-bit integers, merged once per distinct piece."""
 
     def __init__(self, merge: Callable[[str], Iterable[int]], limit: int = CACHED_PIECES):
         super().__init__()
@@ -33,7 +34,7 @@ class PieceCache(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[piece] = np.array(self.merge(piece), "<i4").tobytes()
+        ids = self[piece] = array("i", self.merge(piece)).tobytes()
         return ids
 
 
@@ -42,9 +43,9 @@ def encode_texts(texts: list[str], splitter: Splitter, cache: PieceCache) -> tup
     the total at the end)."""
     pieces, pieces_before = splitter.pieces(texts)
     coded = pieces.dictionary_encode()
-    known = [cache[piece] for piece in coded.dictionary.to_pylist()]
+    known = [cache[piece] for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-    table = lists(np.frombuffer(b"".join(known), "<i4"), np.concatenate([[0], np.cumsum(sizes)]))
+    table = lists(np.frombuffer(b"".join(known), np.int32), np.concatenate([[0], np.cumsum(sizes)]))
     ids_before = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
     return table.take(coded.indices).flatten().to_numpy(), ids_before[pieces_before]
 

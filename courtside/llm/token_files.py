@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def piece_tokenizer(vocabulary: str):
     from tokenizers import Tokenizer
 
     model, letters = Tokenizer.from_str(vocabulary).model, byte_letters()
-    return lambda piece: [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+    return lambda piece: map(attrgetter("id"), model.tokenize(piece.encode().decode("latin-1").translate(letters)))
 
 
 def write_token_files(
@@ -85,9 +86,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     ``with_ids`` only the small columns are read."""
     rows = spark.read.parquet(path)
     sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    # One row per file.
+    # Two numbers per file: a million files make 16 MB, so the lists need not be shuffled.
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    placed = rows.join(sums.select("part", before.alias("before")), "part")
+    placed = rows.join(F.broadcast(sums.select("part", before.alias("before"))), "part")
     columns = ["doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens"]
     return placed.select(*columns, *["ids"] * with_ids)
 
