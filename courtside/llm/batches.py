@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 3_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1_500_000) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows holding about ``limit`` bytes of text, so that working
     memory is bounded by the limit or by the longest single text."""
     start, size = 0, 0

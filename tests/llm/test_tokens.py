@@ -32,7 +32,8 @@ def test_pieces_match_the_pattern_on_random_signs():
 
 def test_documents_round_trip(spark):
     texts = [*ODD_TEXTS, sentence(random.Random(2), 400)]
-    docs = documents(spark, texts).union(documents(spark, texts[4:5]))  # one repeated row
+    docs = documents(spark, texts)
+    docs = docs.union(docs.filter("doc_id = 5"))  # one repeated row
     rows = {r.doc_id: r for r in bpe.encode_documents(docs, RANKS).collect()}
     want, tokens = reference(), {i: t for t, i in bpe.read_ranks(RANKS).items()}
     for i, text in enumerate(texts, 1):
@@ -43,9 +44,8 @@ def test_documents_round_trip(spark):
     digests = bpe.token_digests(docs, RANKS)
     assert digests.count() == len(texts) + 1
     for r in digests.collect():
-        if r.doc_id > 1:
-            assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id - 1] or "").encode()).hexdigest()
-            assert r.ids_sha256 == hashlib.sha256(",".join(map(str, rows[r.doc_id].ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id - 1] or "").encode()).hexdigest()
+        assert r.ids_sha256 == hashlib.sha256(",".join(map(str, rows[r.doc_id].ids)).encode()).hexdigest()
     assert bpe.token_digests(docs.limit(0), RANKS).count() == 0
 
 
