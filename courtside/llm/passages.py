@@ -112,8 +112,10 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, min_words: int, shingle_wo
 
 
 def neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of each member of a band with its band's first member and with the one before it,
-    in an order of the band's own."""
+    """Pairs of each member of a band with its band's first member and with the one before it.
+
+    Members come in falling order of the company that they have in all their bands. The text that
+    a group of near copies was made from shares most bands with them, so it comes first."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = first = last = None
@@ -131,10 +133,12 @@ def neighbours(members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], ["a", "b"])
             band, first, last = keys[-1], firsts[-1], classes[-1]
 
+    company = members.groupBy("class").agg(F.sum("size").alias("company"))
     return (
-        members.select("band", "class", F.xxhash64("band", "class").alias("place"))
+        members.join(company, "class")
+        .select("band", "class", "company")
         .repartition("band")
-        .sortWithinPartitions("band", "place")
+        .sortWithinPartitions("band", F.desc("company"), F.xxhash64("band", "class"))
         .mapInArrow(pair, "a long, b long")
         .distinct()
     )
@@ -183,8 +187,8 @@ def repeated_passages(
         found.groupBy("class").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.first("bands").alias("bands")), "paragraph-classes"
     )
     members = classes.select("class", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().filter("count > 1").select("band")
-    members = stored(members.join(shared, "band", "left_semi").select("class", "band"), "band-members")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = stored(members.join(shared, "band").select("class", "band", "size"), "band-members")
     needed = classes.join(members.select("class").distinct(), "class", "left_semi")
     sets = stored(shingle_sets(docs, needed, min_words, shingle_words), "paragraph-shingles")
     links = stored(similar(neighbours(members), sets, similarity), "paragraph-links")
