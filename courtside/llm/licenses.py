@@ -24,6 +24,8 @@ TABLE_BITS = 20
 
 
 class Template(NamedTuple):
+    """A text of 2 to 64 words; of a longer one its opening words do."""
+
     label: str
     text: str
     coverage: float = 0.8  # share of its words that a span must hold
@@ -66,6 +68,8 @@ def template_grams(templates: tuple[Template, ...]) -> tuple[list[tuple[int, int
     words = words_of([t.text.encode() for t in templates])
     found, first = shingles(words, GRAM_WORDS)
     sizes = np.bincount(words.texts, minlength=len(templates))
+    if not all(GRAM_WORDS <= size <= 64 for size in sizes):
+        raise ValueError("a template needs 2 to 64 words")
     starts = np.cumsum(sizes) - sizes
     owners = words.texts[first]
     rows = zip(found.view(np.int64).tolist(), owners.tolist(), (first - starts[owners]).tolist())
@@ -115,7 +119,7 @@ def license_spans(grams: DataFrame, templates: tuple[Template, ...]) -> DataFram
         .select("doc_id", "gram.hash", "gram.at")
         .join(F.broadcast(positions), "hash")
         .groupBy("doc_id", "template", (F.col("at") - F.col("offset")).alias("diagonal"))
-        .agg(F.min("at").alias("first_word"), (F.max("at") + GRAM_WORDS - 1).alias("last_word"), F.collect_set("offset").alias("offsets"))
+        .agg(F.min("at").alias("first_word"), (F.max("at") + GRAM_WORDS - 1).alias("last_word"), F.bit_or(F.expr("shiftleft(1L, cast(offset as int))")).alias("grams"))
         .join(F.broadcast(bounds), "template")
     )
     # A new span starts where the next diagonal is too far away for one copy.
@@ -128,10 +132,11 @@ def license_spans(grams: DataFrame, templates: tuple[Template, ...]) -> DataFram
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
-            F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets"),
+            F.bit_or("grams").alias("grams"),
         )
     )
-    found = F.size(F.array_union("offsets", F.transform("offsets", lambda o: o + GRAM_WORDS - 1)))
+    # A bit for each word of the template that lies in a found gram.
+    found = F.bit_count(F.col("grams").bitwiseOR(F.shiftleft("grams", 1)))
     return (
         spans.withColumn("coverage", found / F.col("size"))
         .filter("coverage >= least")
