@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
 from courtside.functions.times import parse_date, parse_datetime, week_monday, week_of_year
 from courtside.functions.urls import CAMPAIGN_PREFIX, TOPIC_PREFIX, section_name
 
@@ -103,7 +104,7 @@ def topic_traffic(track_log: DataFrame) -> DataFrame:
 def campaign_visitor_journeys(track_log: DataFrame) -> DataFrame:
     """Every hit of the visitors who ever opened a sale campaign page.
 
-    The visitor set is a left-semi join key. Adaptive execution turns the join into a
+    The visitor set is written once, so the join's own shuffles feed it directly. Adaptive execution turns the join into a
     broadcast when the set's measured size is small and keeps a sort-merge join
     (with skew splitting for a crawler's guid) when it is not."""
     visitors = (
@@ -111,7 +112,7 @@ def campaign_visitor_journeys(track_log: DataFrame) -> DataFrame:
         .select("guid")
         .distinct()
     )
-    return track_log.join(visitors, "guid", "left_semi").select("log_id", "guid", "session_id", "track_time", "url")
+    return track_log.join(materialize(visitors), "guid", "left_semi").select("log_id", "guid", "session_id", "track_time", "url")
 
 
 def session_durations(track_log: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from courtside.operators import text as text_ops
 from courtside.operators import vectors
 from courtside.plans.comments import comments_table, dictionary
 from courtside.plans.preferences import team_matrix
-from courtside.session import fresh_path, materialize, shared_path
+from courtside.session import fresh_path, materialize, path_exists, shared_path
 from courtside.sources.files import export_delimited, export_lines, scan_libsvm, to_libsvm_lines
 from courtside.sources.tables import read_table
 
@@ -56,9 +56,10 @@ def user_team_kmeans(spark: SparkSession, folder: str, k: int = 10, max_iter: in
     return assigned
 
 
-def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10), holdout: float | None = 0.3,
+def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10), holdout: float | None = None,
                            seed: int = 11) -> DataFrame:
-    """k-means cost for each k, and the cost of held-out users, to choose k."""
+    """k-means cost for each k over all users, to choose k. With ``holdout`` that share of the users
+    is left out of the fit and gets a cost of its own."""
     matrix = team_matrix(spark, folder).select("usercode", "counts")
     return clustering.sweep(matrix, "usercode", "counts", list(ks), seed=seed, holdout=holdout)
 
@@ -80,8 +81,9 @@ def cluster_exemplars(spark: SparkSession, folder: str, k: int = 5, n: int = 20)
 
 def factorize_team_follows(spark: SparkSession, folder: str, rank: int = 20, iters: int = 10,
                            reg: float = 0.1) -> DataFrame:
-    """User factor vectors from follow counts by alternating least squares (implicit
-    feedback: a count is a strength of preference)."""
+    """Factor vectors of users and teams from follow counts by alternating least squares
+    (implicit feedback: a count is a strength of preference): ``kind`` (user or team), ``name``,
+    ``features``."""
     from pyspark.ml.recommendation import ALS
 
     from courtside.operators.relational import consecutive_ids
@@ -89,11 +91,15 @@ def factorize_team_follows(spark: SparkSession, folder: str, rank: int = 20, ite
     teams = prefs.repair_team_rows(read_table(spark, folder, "followed_teams"))
     counts = materialize(teams.groupBy("usercode", "name").agg(F.count(F.lit(1)).cast("float").alias("n")))
     users = materialize(consecutive_ids(counts, "usercode", "u"))
-    items = consecutive_ids(counts, "name", "i")
+    items = materialize(consecutive_ids(counts, "name", "i"))
     data = counts.join(users, "usercode").join(items, "name").select("u", "i", "n")
     model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="u", itemCol="i", ratingCol="n",
                 implicitPrefs=True, seed=11).fit(data)
-    return model.userFactors.join(users, model.userFactors.id == users.u).select("usercode", "features")
+    of_users = model.userFactors.join(users, model.userFactors.id == users.u)
+    of_teams = model.itemFactors.join(items, model.itemFactors.id == items.i)
+    return of_users.select(F.lit("user").alias("kind"), F.col("usercode").alias("name"), "features").union(
+        of_teams.select(F.lit("team"), "name", "features")
+    )
 
 
 # ---- comment classifiers ------------------------------------------------------------
@@ -158,11 +164,9 @@ def score_comments_saved_model(spark: SparkSession, folder: str, path: str | Non
     """Loads the saved naive Bayes pipeline (training it first only if none is saved for
     these tables) and scores unlabelled comments; exports the predictions as one file."""
     path = path or model_path(spark, "comment_bayes", folder)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         comment_classifier_bayes(spark, folder)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     d = dictionary(spark, folder)
     unlabelled = comments_table(spark, folder).where(F.col("label").isNull())
     docs = text_ops.segmented(unlabelled, d, stop=True)

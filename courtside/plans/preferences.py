@@ -162,14 +162,14 @@ def versioned_conf_snapshots(spark: SparkSession, folder: str, path: str | None
 def formula_features(spark: SparkSession, folder: str, formula: str = "enabled ~ platform + os") -> DataFrame:
     """Label and one-hot feature vector from an R-style formula over setting rows.
 
-    ``enabled`` is 1.0 when a 'score_push' row's value reads as on ('1', 'true', 'on'
+    ``enabled`` is 1.0 when a row's value reads as on ('1', 'true', 'on'
     after trimming, any case), else 0.0; string terms are one-hot coded, nulls kept as
     their own level."""
     from pyspark.ml.feature import RFormula
     from pyspark.ml.functions import vector_to_array
 
     use_utc(spark)
-    rows = ops.drop_header_rows(read_table(spark, folder, "user_settings")).where(F.col("name") == "score_push")
+    rows = ops.drop_header_rows(read_table(spark, folder, "user_settings"))
     on = F.lower(F.trim("val")).isin("1", "true", "on")
     data = rows.select("id", "platform", "os", F.when(on, 1.0).otherwise(0.0).alias("enabled"))
     model = RFormula(formula=formula, handleInvalid="keep").fit(data)

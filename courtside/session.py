@@ -50,6 +50,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return shared_path(spark, *folders, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only if it holds at most ``max_rows`` rows; otherwise return it
     as is so the planner shuffles both sides. The count is one cheap job on a small side.

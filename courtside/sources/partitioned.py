@@ -8,11 +8,15 @@ DAILY_VISIT_DDL = "pv BIGINT, uv BIGINT, second_num BIGINT, session_num BIGINT,
 
 
 def ensure_table(spark: SparkSession, table: str, ddl: str, partition_cols: list[str], location: str) -> None:
-    """Creates a parquet table at ``location`` partitioned by ``partition_cols`` if absent."""
+    """Creates a parquet table at ``location`` partitioned by ``partition_cols`` if absent.
+    Partitions that the location already holds, as a new catalog finds it, become visible."""
+    if spark.catalog.tableExists(table):
+        return
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{location}'"
     )
+    spark.catalog.recoverPartitions(table)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

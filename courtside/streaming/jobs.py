@@ -2,8 +2,7 @@
 query whose output goes to a batch-id keyed sink (see ``sinks``). ``run_*`` helpers run
 a job until the source is drained (``availableNow``) and return the folded result.
 
-Replayed messages (identical rows with the same offset and arrival time) are dropped
-with a watermark on the arrival time, so the de-duplication state stays bounded."""
+Replayed messages are dropped by their offset."""
 
 from __future__ import annotations
 
@@ -25,7 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ORDER_DDL = "msg_offset BIGINT, broker_partition INT, msg_key STRING, value STRING, arrival_ts TIMESTAMP"
 VISIT_DDL = "msg_offset BIGINT, broker_partition INT, value STRING, arrival_ts TIMESTAMP"
 WORD_DDL = "msg_offset BIGINT, value STRING, arrival_ts TIMESTAMP"
-REPLAY_DELAY = "1 hour"
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:
@@ -66,18 +64,22 @@ def read_broker_stream(spark: SparkSession, bootstrap: str, topic: str, **option
     )
 
 
-def drop_replays(stream: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
-    """Keeps one copy per msg_offset. Copies share arrival_ts, which is in the key, so
-    state older than the watermark is dropped."""
+def drop_replays(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Keeps one copy per msg_offset.
+
+    By default every offset is remembered, so no message is lost however late it comes. With
+    ``delay`` the state is bounded: copies are recognised by offset and arrival time, and messages
+    that arrived longer than that before the latest one are dropped."""
+    if delay is None:
+        return stream.dropDuplicates(["msg_offset"])
     return stream.withWatermark("arrival_ts", delay).dropDuplicates(["msg_offset", "arrival_ts"])
 
 
 def valid_order_stream(stream: DataFrame, event_delay: str | None = None) -> DataFrame:
     """Valid, de-duplicated orders.
 
-    By default replays are dropped under a watermark on the arrival time and no event-time
-    state is ever dropped. With ``event_delay`` the watermark is on the order's own time
-    instead (a stream has one watermark): replays are dropped by (msg_offset, order_time),
+    By default no message and no state is ever dropped. With ``event_delay`` there is a
+    watermark on the order's own time: replays are dropped by (msg_offset, order_time),
     and orders later than the delay are discarded, so windowed state can expire too."""
     o = order_fields("value")
     src = stream if event_delay else drop_replays(stream)
@@ -201,27 +203,12 @@ def running_word_counts(words_df: DataFrame) -> DataFrame:
     return words_df.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful query: the session's shuffle partitions, but no
-    more than twice the cluster's cores, as every micro-batch runs one task per partition.
-    The count is fixed in the checkpoint at the first start."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def start(df: DataFrame, sink_path: str, checkpoint: str, mode: str, foreach=None, available_now: bool = True):
     """Starts ``df`` with a batch-id keyed sink and returns the StreamingQuery."""
-    spark = df.sparkSession
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(foreach or batch_writer(sink_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    # The query copies the session settings when it starts; restore them right after.
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    return writer.start()
 
 
 def run_to_end(df: DataFrame, sink_path: str, checkpoint: str, mode: str, foreach=None) -> None:

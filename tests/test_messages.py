@@ -25,6 +25,16 @@ def test_matches_reference_sql(spark, name, sql, scale):
     assert_same(getattr(plans, name)(spark, folder), folder, sql)
 
 
+def test_times_of_orders_with_bad_numbers_count(spark):
+    from courtside.operators import messages as ops
+
+    # Made-up messages: a bad amount, a bad time, a missing field, and a copy of the first.
+    values = ["1,2,12x,2028-01-03 10:00:00", "1,2,3,2028-01-03", "1,2,2028-01-03 10:00:00", "1,2,12x,2028-01-03 10:00:00"]
+    rows = [(i % 3, v, dt.datetime(2028, 1, 3, 11)) for i, v in enumerate(values)]
+    orders = spark.createDataFrame(rows, "msg_offset long, value string, arrival_ts timestamp")
+    assert [r.lag for r in ops.delivery_lag(ops.timed_orders(orders)).collect()] == [60.0]
+
+
 def test_order_time_round_trip(spark):
     rows = plans.order_time_conversions(spark, data_dir("sf0.01")).collect()
     assert rows

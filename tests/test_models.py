@@ -42,7 +42,19 @@ def test_kmeans_laws(spark, scratch):
 def test_sweep_reports_each_k(spark):
     rows = plans.user_team_kmeans_sweep(spark, data_dir("sf0.01"), ks=(2, 5)).collect()
     assert [r.k for r in rows] == [2, 5]
-    assert all(r.cost >= 0 and r.holdout_cost >= 0 for r in rows)
+    assert all(r.cost >= 0 and r.holdout_cost is None for r in rows)
+    (row,) = plans.user_team_kmeans_sweep(spark, data_dir("sf0.01"), ks=(5,), holdout=0.3).collect()
+    assert row.cost < rows[1].cost and row.holdout_cost > 0
+
+
+def test_factors_of_users_and_teams(spark):
+    from courtside.sources.tables import read_table
+
+    follows = read_table(spark, data_dir("sf0.01"), "followed_teams")
+    rows = plans.factorize_team_follows(spark, data_dir("sf0.01"), rank=4, iters=2).collect()
+    assert {len(r.features) for r in rows} == {4}
+    assert sum(r.kind == "user" for r in rows) >= 0.9 * follows.select("usercode").distinct().count()
+    assert sum(r.kind == "team" for r in rows) >= 60
 
 
 def test_pca_matches_numpy_up_to_sign(spark):

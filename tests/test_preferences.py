@@ -129,7 +129,7 @@ def test_versioned_snapshots(spark, scratch):
 
 def test_formula_features(spark):
     rows = plans.formula_features(spark, data_dir("sf0.01")).collect()
-    assert rows and all(r.label in (0.0, 1.0) for r in rows)
+    assert len(rows) > 1400 and all(r.label in (0.0, 1.0) for r in rows)
     assert len({len(r.features) for r in rows}) == 1
 
 

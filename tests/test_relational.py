@@ -9,26 +9,26 @@ def test_totals_add_the_initial_value_once(spark):
 
 
 def test_mean_by_key_real_and_truncated(spark):
-    df = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (21, 22)], "k int, v int")
+    df = spark.createDataFrame([(7, 8), (7, 11), (9, 6), (30, 41)], "k int, v int")
     got = {x.k: (x.mean, x.mean_trunc) for x in r.mean_by_key(df, "k", "v").collect()}
-    assert got == {1: (2.5, 2), 2: (4.0, 4), 21: (22.0, 22)}
+    assert got == {7: (9.5, 9), 9: (6.0, 6), 30: (41.0, 41)}
 
 
 def test_word_count_is_case_sensitive_and_skips_empty_pieces(spark):
-    df = spark.createDataFrame([("abc sd cs  abc",), (" sd cs abc ee",), ("cdd ee sd cs cdd fd Fd",)], "line string")
+    df = spark.createDataFrame([("late goal  late",), (" winner",), ("Goal by the late sub",)], "line string")
     got = {x.word: x["count"] for x in r.word_count(df, "line").collect()}
-    assert got == {"abc": 3, "sd": 3, "cs": 3, "cdd": 2, "ee": 2, "fd": 1, "Fd": 1}
+    assert got == {"late": 3, "goal": 1, "winner": 1, "Goal": 1, "by": 1, "the": 1, "sub": 1}
 
 
 def test_joins_with_defaults_and_sums(spark):
-    a = spark.createDataFrame([("k1", 1), ("k2", 2), ("k2", 3), ("k3", 4), (None, 5)], "k string, a int")
-    b = spark.createDataFrame([("k1", 10), ("k2", 20), (None, 30)], "k string, b int")
+    a = spark.createDataFrame([("north", 1), ("south", 2), ("south", 3), ("west", 4), (None, 5)], "k string, a int")
+    b = spark.createDataFrame([("north", 10), ("south", 20), (None, 30)], "k string, b int")
     assert r.inner_join(a, b, "k").count() == 3
     left = r.left_join(a, b, "k", defaults={"b": 0}).collect()
-    assert len(left) == 5 and {x.b for x in left if x.k == "k3"} == {0} and {x.b for x in left if x.k is None} == {0}
+    assert len(left) == 5 and {x.b for x in left if x.k == "west"} == {0} and {x.b for x in left if x.k is None} == {0}
     sums = {x.k: x["sum"] for x in r.sum_by_key(a, "k", "a").collect()}
-    assert sums == {"k1": 1, "k2": 5, "k3": 4, None: 5}
-    assert {x.k: x["values"] for x in r.collect_by_key(a, "k", "a").collect()}["k2"] == [2, 3]
+    assert sums == {"north": 1, "south": 5, "west": 4, None: 5}
+    assert {x.k: x["values"] for x in r.collect_by_key(a, "k", "a").collect()}["south"] == [2, 3]
 
 
 def test_filters(spark):

@@ -56,3 +56,15 @@ def test_versions_merge_columns_and_skip_unfinished(spark, scratch):
     assert complete_versions(spark, path) == [0, 1]
     assert [tuple(x) for x in read_version(spark, path, 0).collect()] == [(1, "a", None)]
     assert [tuple(x) for x in read_version(spark, path).collect()] == [(2, "b", 7)]
+
+
+def test_new_catalog_entry_sees_partitions_written_before(spark, scratch):
+    from courtside.sources.partitioned import ensure_table, overwrite_partitions
+
+    path = f"{scratch}/report"
+    ensure_table(spark, "kept_report", "pv BIGINT, date STRING", ["date"], path)
+    overwrite_partitions(spark.createDataFrame([(1, "2028-01-03")], "pv long, date string"), path, ["date"])
+    spark.sql("DROP TABLE kept_report")
+    ensure_table(spark, "kept_report", "pv BIGINT, date STRING", ["date"], path)
+    assert [tuple(r) for r in spark.table("kept_report").collect()] == [(1, "2028-01-03")]
+    spark.sql("DROP TABLE kept_report")

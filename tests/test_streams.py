@@ -109,3 +109,21 @@ def test_replayed_batch_replaces_its_rows(spark, scratch):
     write(first, 0)  # the same batch delivered again after a failure
     rows = sorted((r.msg_offset, r.batch_id) for r in read_batches(spark, f"{scratch}/sink", "msg_offset BIGINT, amount INT").collect())
     assert rows == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_messages_out_of_order_are_not_lost(spark, scratch):
+    """Old files that come last, one per batch, give the totals of a single batch."""
+    from pyspark.sql import functions as F
+
+    from courtside.streaming import jobs
+
+    orders = spark.read.parquet(f"{data_dir('sf0.001')}/order_messages.parquet")
+    middle = orders.approxQuantile("msg_offset", [0.25, 0.5, 0.75], 0.0)
+    part = sum((F.col("msg_offset") > m).cast("int") for m in middle)
+    for i in (3, 2, 1, 0):
+        orders.where(part == i).coalesce(1).write.mode("append").parquet(f"{scratch}/late")
+    stream = jobs.read_stream(spark, f"{scratch}/late", jobs.ORDER_DDL, max_files_per_trigger=1)
+    jobs.run_to_end(jobs.valid_order_stream(stream), f"{scratch}/out", f"{scratch}/state", "append")
+    want = jobs.valid_order_stream(orders).count()
+    got = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out").count()
+    assert got == want > 400
