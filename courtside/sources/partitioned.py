@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.session import path_exists
+
 DAILY_VISIT_DDL = "pv BIGINT, uv BIGINT, second_num BIGINT, session_num BIGINT, date STRING"
 
 
@@ -16,7 +18,8 @@ def ensure_table(spark: SparkSession, table: str, ddl: str, partition_cols: list
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{location}'"
     )
-    spark.catalog.recoverPartitions(table)
+    if path_exists(spark, location):
+        spark.catalog.recoverPartitions(table)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
