@@ -6,8 +6,8 @@ shingles decides, and connected classes form one cluster, of which one paragraph
 
 Most of a band's members are near copies of one text. So each is first compared with a few
 others of its band only. Members that this has not brought into one cluster are then compared
-across the clusters, so no link between different texts is missed and a group of very many near
-copies costs no more than its size."""
+across the clusters, so no link between different texts is missed. Short bit maps of their
+shingles rule out most of those pairs inside the join, before any row is made of them."""
 
 from __future__ import annotations
 
@@ -25,6 +25,10 @@ from courtside.llm.storage import stored
 from courtside.llm.words import BASE, Words, mixed, powers, shingles, words_of
 
 
+# Longs in the bit map of a paragraph's shingles.
+MAP_LONGS = 8
+
+
 def tuned_bands(similarity: float, recall: float, rows: int) -> int:
     """The number of bands of ``rows`` hashes that find pairs of this similarity with this recall."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
@@ -89,9 +93,18 @@ def paragraphs(docs: DataFrame, min_words: int, shingle_words: int, bands: int,
     )
 
 
+def bit_maps(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """A bit map for each row, with the bit set that each of its values falls on."""
+    size = 64 * MAP_LONGS
+    bits = np.zeros((n, size), np.uint8)
+    bits[rows, (values % np.uint64(size)).astype(np.int64)] = 1
+    longs = np.packbits(bits, axis=1).view(np.int64)
+    return pa.FixedSizeListArray.from_arrays(pa.array(longs.ravel()), MAP_LONGS).cast(pa.list_(pa.int64()))
+
+
 def shingle_sets(docs: DataFrame, classes: DataFrame, min_words: int, shingle_words: int) -> DataFrame:
-    """``class`` and ``shingles`` (distinct) of the given classes, read again from the documents
-    that hold their first paragraph."""
+    """``class``, ``shingles`` (distinct) and ``map`` (their bit map) of the given classes, read again
+    from the documents that hold their first paragraph."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole)):
@@ -102,13 +115,15 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, min_words: int, shingle_wo
                     batch.column("doc_id").take(pa.array(owners)),
                     pa.array(starts),
                     lists_of(found, words.texts[first], len(lines)),
+                    bit_maps(found, words.texts[first], len(lines)),
                 ],
-                ["doc_id", "start", "shingles"],
+                ["doc_id", "start", "shingles", "map"],
             )
 
     first = classes.select("class", "first.doc_id", "first.start")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    return texts.mapInArrow(read, "doc_id long, start long, shingles array<long>").join(first, ["doc_id", "start"]).select("class", "shingles").dropDuplicates(["class"])
+    found = texts.mapInArrow(read, "doc_id long, start long, shingles array<long>, map array<long>")
+    return found.join(first, ["doc_id", "start"]).select("class", "shingles", "map").dropDuplicates(["class"])
 
 
 def neighbours(members: DataFrame) -> DataFrame:
@@ -144,23 +159,31 @@ def neighbours(members: DataFrame) -> DataFrame:
     )
 
 
-def across_clusters(members: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Pairs of members of one band that are in different clusters."""
+def across_clusters(members: DataFrame, clusters: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of members of one band that are in different clusters and may be similar.
+
+    A bit that only one of two maps has set stands for a shingle that only one of the two has. Of
+    similar sets few shingles are in one alone, so pairs with more such bits are no links."""
     named = members.join(clusters.toDF("class", "cluster"), "class", "left").withColumn("cluster", F.coalesce("cluster", "class"))
     split = named.groupBy("band").agg((F.min("cluster") != F.max("cluster")).alias("split")).filter("split").select("band")
-    open_members = stored(named.join(split, "band", "left_semi"), "open-bands")
-    other = open_members.select("band", F.col("class").alias("b"), F.col("cluster").alias("other"))
-    return open_members.withColumnRenamed("class", "a").join(other, "band").filter("cluster < other").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
+    maps = sets.select("class", F.size("shingles").alias("n"), *(F.col("map")[i].alias(f"map{i}") for i in range(MAP_LONGS)))
+    open_members = stored(named.join(split, "band", "left_semi").drop("size").join(maps, "class"), "open-bands")
+    a, b = open_members.alias("a"), open_members.alias("b")
+    apart = sum((F.bit_count(F.col(f"a.map{i}").bitwiseXOR(F.col(f"b.map{i}"))) for i in range(MAP_LONGS)), F.lit(0))
+    near = apart * (1 + similarity) <= (F.col("a.n") + F.col("b.n")) * (1 - similarity) + 1e-6
+    return (
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.cluster") < F.col("b.cluster")) & near)
+        .select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"))
+        .distinct()
+    )
 
 
 def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity reaches the bound."""
     shared = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.join(sets.toDF("a", "left"), "a")
-        .join(sets.toDF("b", "right"), "b")
+        pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b")
         .filter(shared / (F.size("left") + F.size("right") - shared) >= similarity)
         .select("a", "b")
     )
@@ -192,7 +215,7 @@ def repeated_passages(
     needed = classes.join(members.select("class").distinct(), "class", "left_semi")
     sets = stored(shingle_sets(docs, needed, min_words, shingle_words), "paragraph-shingles")
     links = stored(similar(neighbours(members), sets, similarity), "paragraph-links")
-    more = similar(across_clusters(members, connected_components(links)), sets, similarity)
+    more = similar(across_clusters(members, connected_components(links), sets, similarity), sets, similarity)
     clusters = connected_components(links.union(more)).toDF("class", "cluster")
     named = found.drop("bands").join(clusters, "class", "left").withColumn("cluster", F.coalesce("cluster", "class"))
     sizes = named.groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.min(F.struct("doc_id", "start")).alias("first"))
