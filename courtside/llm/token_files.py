@@ -47,10 +47,15 @@ def write_token_files(
     Takes ``doc_id`` and ``text`` and ignores other columns. A null or empty text gives the end
     id alone; rows that repeat a doc_id follow each other. ``path`` must not exist."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, cache = Splitter(), PieceCache(piece_tokenizer(vocabulary.value))
+        # A worker process keeps its copy of a broadcast value, so its tasks share one tokenizer
+        # and the pieces merged so far. A new process starts afresh.
+        state = shared.value
+        if "cache" not in state:
+            state |= {"splitter": Splitter(), "cache": PieceCache(piece_tokenizer(state["vocabulary"]))}
+        splitter, cache = state["splitter"], state["cache"]
         part, done = TaskContext.get().partitionId(), 0
         for batch in (cut for whole in batches for cut in text_slices(whole)):
             ids, before = encode_texts(texts_of(batch), splitter, cache)
