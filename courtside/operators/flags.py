@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_FLAG_NAMES = 100_000
 
+def decode_flags(df: DataFrame, key: str, flags: str, names: DataFrame) -> DataFrame:
+    """(key, names): the names of the positions whose flag is 1, in position order; null for a
+    null array. Takes one row per ``key``.
 
-def decode_flags(df: DataFrame, key: str, flags: str, names: DataFrame, max_names: int = MAX_FLAG_NAMES) -> DataFrame:
-    """(key, names): the names of the positions whose flag is 1, in position order.
-
-    ``names`` is a lookup table (index int, 0-based; name string). It is small and its
-    size is checked, so it travels with the plan and decoding is a per-row expression
-    with no join or shuffle."""
-    rows = names.select("index", "name").orderBy("index").limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        raise ValueError(f"more than {max_names} flag names")
-    lookup = F.create_map(*[x for r in rows for x in (F.lit(int(r["index"])), F.lit(r["name"]))]) if rows else None
-    if lookup is None:
-        return df.select(key, F.array().cast("array<string>").alias("names"))
-    picked = F.transform(F.col(flags), lambda f, i: F.when(f == 1, lookup[i]))
-    return df.select(key, F.filter(picked, lambda x: x.isNotNull()).alias("names"))
+    ``names`` is a lookup table (index, 0-based; name). Only set flags are joined with it, and
+    a position without a name adds nothing."""
+    positions = F.filter(F.transform(flags, lambda f, i: F.when(f == 1, i)), lambda i: i.isNotNull())
+    is_set = df.select(key, F.col(flags).isNotNull().alias("known"), F.explode_outer(positions).alias("index"))
+    named = is_set.join(names.select("index", "name"), "index", "left").groupBy(key).agg(
+        F.first("known").alias("known"),
+        F.array_sort(F.collect_set(F.when(F.col("name").isNotNull(), F.struct("index", "name")))).alias("found"),
+    )
+    return named.select(key, F.when(F.col("known"), F.col("found.name")).alias("names"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.functions.text import clean_han_text, letter_digit_tokens
 from courtside.operators import sampling
 from courtside.operators import text as ops
+from courtside.operators.bursts import peak_windows
 from courtside.session import fresh_path, use_utc
 from courtside.sources.tables import read_table
 
@@ -157,6 +158,33 @@ def rebalance_comment_classes(spark: SparkSession, folder: str, plan: dict | Non
     return kept
 
 
+def comment_burst_rooms(spark: SparkSession, folder: str, multiple: float = 2.0) -> DataFrame:
+    """Rooms with more comments in some ten minutes than ``multiple`` times their mean per day,
+    for moderation. The ten minutes may start at any moment. Comments without a room are left out."""
+    use_utc(spark)
+    live = read_table(spark, folder, "live_comments").where(F.col("room_id").isNotNull()).dropDuplicates(["comment_id"])
+    peaks = peak_windows(live, "room_id", "posted_at", minutes=10)
+    rooms = peaks.withColumn("daily_mean", F.col("comments") / F.col("days"))
+    return rooms.where(F.col("peak") > F.lit(multiple) * F.col("daily_mean")).select(
+        "room_id", "comments", "daily_mean", "peak", "peak_start"
+    )
+
+
+COMMENT_DDL = (
+    "comment_id BIGINT, usercode STRING, room_id BIGINT, content STRING, label STRING, label_source STRING, posted_at TIMESTAMP"
+)
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def load_comment_json(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """Loads comments from JSON lines files into a typed Parquet table at ``path``, replacing
+    what the table held. A missing key is null; a line that is not valid JSON stops the load."""
+    lines = spark.read.schema(COMMENT_DDL).options(mode="FAILFAST", timestampFormat=JSON_TIME).json(source)
+    path = path or fresh_path(spark, "tables", "comments")
+    lines.write.mode("overwrite").parquet(path)
+    return spark.read.schema(COMMENT_DDL).parquet(path)
+
+
 # Reference answers in DuckDB SQL over the same tables, used by the tests.
 CLEAN_COMMENT_TEXT_SQL = """
 SELECT DISTINCT comment_id, regexp_replace(content, '[^一-龥A-Za-z]', ' ', 'g') AS cleaned FROM comments
@@ -219,3 +247,12 @@ SELECT room_id, CAST(posted_at AS DATE) AS day, count(*) AS comments, count(DIST
          AS abusive_share
 FROM c GROUP BY 1, 2
 """
+
+COMMENT_BURST_ROOMS_SQL = """
+WITH c AS (SELECT DISTINCT ON (comment_id) room_id, posted_at FROM live_comments WHERE room_id IS NOT NULL),
+w AS (SELECT a.room_id, a.posted_at, count(*) AS n FROM (SELECT DISTINCT * FROM c) a JOIN c b ON b.room_id = a.room_id
+        AND b.posted_at >= a.posted_at AND b.posted_at < a.posted_at + INTERVAL 10 MINUTE GROUP BY 1, 2),
+p AS (SELECT DISTINCT ON (room_id) room_id, n AS peak, posted_at AS peak_start FROM w ORDER BY room_id, n DESC, posted_at),
+r AS (SELECT room_id, count(*) AS comments, count(*) / count(DISTINCT CAST(posted_at AS DATE)) AS daily_mean FROM c GROUP BY 1)
+SELECT room_id, comments, daily_mean, peak, peak_start FROM r JOIN p USING (room_id) WHERE peak > 2 * daily_mean
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.hashing import hash_unit
 from courtside.ml import classify, clustering
+from courtside.ml.factors import fit_factors
 from courtside.operators import preferences as prefs
 from courtside.operators import text as text_ops
 from courtside.operators import vectors
@@ -84,21 +85,11 @@ def factorize_team_follows(spark: SparkSession, folder: str, rank: int = 20, ite
     """Factor vectors of users and teams from follow counts by alternating least squares
     (implicit feedback: a count is a strength of preference): ``kind`` (user or team), ``name``,
     ``features``."""
-    from pyspark.ml.recommendation import ALS
-
-    from courtside.operators.relational import consecutive_ids
-
     teams = prefs.repair_team_rows(read_table(spark, folder, "followed_teams"))
     counts = materialize(teams.groupBy("usercode", "name").agg(F.count(F.lit(1)).cast("float").alias("n")))
-    users = materialize(consecutive_ids(counts, "usercode", "u"))
-    items = materialize(consecutive_ids(counts, "name", "i"))
-    data = counts.join(users, "usercode").join(items, "name").select("u", "i", "n")
-    model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="u", itemCol="i", ratingCol="n",
-                implicitPrefs=True, seed=11).fit(data)
-    of_users = model.userFactors.join(users, model.userFactors.id == users.u)
-    of_teams = model.itemFactors.join(items, model.itemFactors.id == items.i)
-    return of_users.select(F.lit("user").alias("kind"), F.col("usercode").alias("name"), "features").union(
-        of_teams.select(F.lit("team"), "name", "features")
+    factors = fit_factors(counts, "usercode", "name", "n", rank, iters, reg)
+    return factors.users.select(F.lit("user").alias("kind"), F.col("usercode").alias("name"), "features").union(
+        factors.items.select(F.lit("team"), "name", "features")
     )
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.messages import visit_fields
+from courtside.operators.sessions import inactivity_sessions
 from courtside.session import bounded_broadcast, fresh_path, use_utc
 from courtside.sources.tables import read_table
 from courtside.streaming import jobs
@@ -108,6 +110,20 @@ def stream_running_word_count(spark: SparkSession, folder: str, checkpoint: str
     return last_batch(read_batches(spark, out, "word STRING, count BIGINT"))
 
 
+def stream_visit_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes", checkpoint: str | None = None,
+                          sink: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Sessions per visitor, split where a visitor pauses for more than ``gap``.
+
+    The stream stores valid visits, each once, and sessions are cut when they are read. So a
+    message counts at its own time however late it comes, and may join two sessions."""
+    ckpt, out = _paths(spark, "visit_sessions", checkpoint, sink)
+    messages = jobs.drop_replays(_source(spark, folder, "visit_messages", jobs.VISIT_DDL, source, max_files))
+    visit = visit_fields(F.regexp_replace("value", ",+$", ""))
+    visits = messages.select(visit.alias("v")).where("v.reason IS NULL").select("v.guid", "v.visit_time", "v.url")
+    jobs.run_to_end(visits, out, ckpt, "append")
+    return inactivity_sessions(read_batches(spark, out, "guid STRING, visit_time TIMESTAMP, url STRING"), gap)
+
+
 SALES_COLUMNS = ["msg_offset", "area_id", "order_id", "amount", "order_time"]
 
 
@@ -200,3 +216,14 @@ SELECT batch_start, word, count(*) AS count FROM w WHERE length(word) > 0 GROUP
 STREAM_SALES_TO_DATABASE_SQL = _VALID + """
 SELECT msg_offset, area_id, order_id, amount, order_time FROM v
 """
+
+STREAM_VISIT_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_offset) string_split(rtrim(value, ','), ',') AS f FROM visit_messages),
+v AS (SELECT f[2] AS guid, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS visit_time, f[3] AS url FROM m
+      WHERE len(f) = 3 AND f[2] <> '' AND regexp_full_match(f[1], '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')),
+o AS (SELECT *, lag(visit_time) OVER (PARTITION BY guid ORDER BY visit_time) AS prev FROM v WHERE visit_time IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR visit_time > prev + INTERVAL 30 MINUTE)
+                OVER (PARTITION BY guid ORDER BY visit_time) AS n FROM o)
+SELECT guid, min(visit_time) AS session_start, max(visit_time) AS session_end, count(*) AS visits, count(DISTINCT url) AS pages
+FROM s GROUP BY guid, n
+"""
