@@ -26,8 +26,16 @@ def json_settings(text, keys=CONF_KEYS) -> Column:
     written, a repeated key keeps its last value, single-quoted JSON is accepted.
     Anything that is not one complete JSON object gives null for every key."""
     t = unquote_json_text(text)
-    schema = ", ".join(f"`{k}` STRING" for k in keys)
-    parsed = F.from_json(t, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
-    is_object = t.rlike(r"^\{[\s\S]*\}$")
+    schema = ", ".join(f"`{k}`: STRING" for k in keys)
+    # Numbers of the wanted keys are quoted first, as the reader would drop their last zeros.
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    t = F.regexp_replace(t, rf"""((["'])(?:{'|'.join(keys)})\2\s*:\s*)({number})(?=\s*[,}}])""", '$1"$3"')
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
+    # The reader ignores text after a complete value. Inside an array such text is an error or a
+    # second element, unless it closes the array; inside an object that would be an error.
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", options)
+    nested = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), f"v struct<{schema}>", options)["v"]
+    parsed = F.get(listed, 0)
+    is_object = t.rlike(r"^\{[\s\S]*\}$") & (F.size(listed) == 1) & nested.isNotNull()
     nulls = F.struct(*[F.lit(None).cast("string").alias(k) for k in keys])
     return F.when(is_object & parsed.isNotNull(), parsed).otherwise(nulls)

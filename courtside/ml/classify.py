@@ -34,19 +34,21 @@ def bayes_pipeline(words: str = "words", smoothing: float = 1.0) -> Pipeline:
 
 
 def mlp_pipeline(words: str = "words", size: int = 100, layers=(100, 6, 5, 2), seed: int = 1234,
-                 max_iter: int = 128, block: int = 512) -> Pipeline:
-    """Averaged word vectors into a multilayer perceptron."""
+                 max_iter: int = 128, block: int = 512, partitions: int = 1) -> Pipeline:
+    """Averaged word vectors, trained in ``partitions`` tasks, into a multilayer perceptron."""
     return Pipeline(stages=[
-        Word2Vec(inputCol=words, outputCol="_x", vectorSize=size, minCount=1, seed=seed),
+        Word2Vec(inputCol=words, outputCol="_x", vectorSize=size, minCount=1, seed=seed,
+                 numPartitions=partitions, maxIter=2),
         MultilayerPerceptronClassifier(featuresCol="_x", labelCol="_y", layers=list(layers), seed=seed,
                                        maxIter=max_iter, blockSize=block),
     ])
 
 
-def forest_pipeline(words: str = "words", size: int = 30, trees: int = 20, seed: int = 1234) -> Pipeline:
-    """Averaged word vectors into a random forest."""
+def forest_pipeline(words: str = "words", size: int = 30, trees: int = 20, seed: int = 1234, partitions: int = 1) -> Pipeline:
+    """Averaged word vectors, trained in ``partitions`` tasks, into a random forest."""
     return Pipeline(stages=[
-        Word2Vec(inputCol=words, outputCol="_x", vectorSize=size, minCount=1, seed=seed),
+        Word2Vec(inputCol=words, outputCol="_x", vectorSize=size, minCount=1, seed=seed,
+                 numPartitions=partitions, maxIter=2),
         RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=trees, seed=seed),
     ])
 

@@ -13,8 +13,6 @@ from courtside.functions.text import strip_leading, strip_trailing
 # Settings of interest in device-setting rows.
 CHOSEN_SETTINGS = ("video_default_replay", "show_bullet_comments", "score_push")
 SETTINGS_COLUMNS = ("id", "udid", "usercode", "platform", "name", "val", "createtime", "os")
-# Largest item list kept on the driver to lay out matrix columns.
-MAX_MATRIX_ITEMS = 100_000
 
 
 def drop_header_rows(settings: DataFrame) -> DataFrame:
@@ -75,27 +73,31 @@ def baskets(df: DataFrame, user: str, item: str) -> DataFrame:
     )
 
 
-def item_list(df: DataFrame, item: str, max_items: int = MAX_MATRIX_ITEMS) -> list[str]:
-    """Sorted distinct items: the matrix columns. Raises if there are too many to lay out."""
-    items = [r[0] for r in df.select(item).distinct().orderBy(item).limit(max_items + 1).collect()]
-    if len(items) > max_items:
-        raise ValueError(f"more than {max_items} distinct {item} values; too many matrix columns")
-    return items
+def item_list(df: DataFrame, item: str) -> list[str]:
+    """Sorted distinct items: the matrix columns, which every matrix row is as long as."""
+    return [r[0] for r in df.select(item).distinct().orderBy(item).collect()]
 
 
 def preference_matrix(df: DataFrame, user: str, item: str, items: list[str]) -> DataFrame:
     """One row per user: counts[i] = the user's rows with items[i], 0 where none.
 
-    Counts are aggregated per (user, item) first, then gathered per user into a map that
-    is read in the fixed item order, so no wide pivot aggregate is planned."""
-    per_item = df.groupBy(user, item).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    by_user = per_item.groupBy(user).agg(F.map_from_entries(F.collect_list(F.struct(item, "n"))).alias("m"))
-    order = F.array(*[F.lit(x) for x in items]) if items else F.array().cast("array<string>")
-    return by_user.select(
-        user,
-        order.alias("teams"),
-        F.transform(order, lambda t: F.coalesce(F.col("m")[t], F.lit(0.0))).alias("counts"),
-    )
+    Counts are aggregated per (user, item) first. Each one then follows as many zeros as lie
+    between its item's place and the one before, so a row costs its length and no lookups.
+    The table of places is as long as one row of the result, which bounds its broadcast."""
+    places = df.sparkSession.createDataFrame([(x, i) for i, x in enumerate(items)], f"`{item}` STRING, place INT")
+    per_item = df.groupBy(user, item).agg(F.count(F.lit(1)).cast("double").alias("n")).join(F.broadcast(places), item)
+    by_user = per_item.groupBy(user).agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("found"))
+
+    def zeros(n):
+        return F.array_repeat(F.lit(0.0), n.cast("int"))
+
+    def with_gap(entry, i):
+        before = F.when(i > 0, F.get("found", i - 1)["place"]).otherwise(F.lit(-1))
+        return F.concat(zeros(entry["place"] - before - 1), F.array(entry["n"]))
+
+    rest = zeros(F.lit(len(items) - 1) - F.element_at("found", -1)["place"])
+    names = F.array(*[F.lit(x) for x in items]).cast("array<string>")
+    return by_user.select(user, names.alias("teams"), F.concat(F.flatten(F.transform("found", with_gap)), rest).alias("counts"))
 
 
 def top_items_per_group(df: DataFrame, group: str, item: str, who: str, n: int = 3) -> DataFrame:

@@ -135,16 +135,12 @@ def sql_with_functions(spark: SparkSession, query: str, **views: DataFrame) -> D
     return spark.sql(query, **views)
 
 
-def lookup_join(fact: DataFrame, keys: DataFrame, on, max_broadcast_rows: int | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, keys: DataFrame, on) -> DataFrame:
     """Rows of a large table whose key is in a small keyed table (a left-semi join).
 
-    With ``max_broadcast_rows`` the key table is broadcast after a size check; otherwise
-    adaptive execution decides from its measured size, keeping a shuffle join (with skew
-    splitting) when it is large."""
-    from courtside.session import bounded_broadcast
-
-    side = bounded_broadcast(keys, max_broadcast_rows) if max_broadcast_rows else keys
-    return fact.join(side, on, "left_semi")
+    Adaptive execution broadcasts the key table if its measured size is small and keeps a
+    shuffle join (with skew splitting) when it is large."""
+    return fact.join(keys, on, "left_semi")
 
 
 def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Segmentation is a forward longest-match walk written as a Spark ``aggregate`` over the
 character positions of each text. Dictionary matches are found with hash joins of each
-position's candidate pieces against the word table (broadcast when its size is within
-bounds), and the positions are gathered back on the partitioning the input already has,
+position's candidate pieces against the word table, which Spark broadcasts while it is small,
+and the positions are gathered back on the partitioning the input already has,
 so segmenting adds no shuffle of its own."""
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from courtside.session import materialize
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest word table broadcast into the lookups; a larger one is joined with a shuffle.
-MAX_DICTIONARY_WORDS = 500_000
-# Stop words and punctuation travel with the plan as a small literal set.
-MAX_STOP_WORDS = 10_000
 STOP_TAGS = ("stop", "w")
 
 
@@ -34,40 +30,25 @@ class Dictionary:
     """A segmenting dictionary table (word, weight, tag) prepared for lookups.
 
     Only the few cut characters (tag 'w') and removable words (tags 'stop', 'w') are
-    read to the driver, with a size check; the word list itself stays a DataFrame that
-    is broadcast into hash joins when its size is within ``max_words``."""
+    read to the driver; the word list itself stays a DataFrame."""
 
-    def __init__(self, table: DataFrame, max_words: int = MAX_DICTIONARY_WORDS, max_stop: int = MAX_STOP_WORDS):
-        small = table.where(F.col("tag").isin(*STOP_TAGS)).select("word", "tag").limit(max_stop + 1).collect()
-        if len(small) > max_stop:
-            raise ValueError(f"more than {max_stop} stop words and punctuation entries")
+    def __init__(self, table: DataFrame):
+        small = table.where(F.col("tag").isin(*STOP_TAGS)).select("word", "tag").collect()
         self.cut_chars = sorted({r.word for r in small if r.tag == "w" and len(r.word) == 1})
         extra = "".join(re.escape(c) for c in self.cut_chars)
         self.cut_class = r"[^\p{L}\p{Nd}]" + (f"|[{extra}]" if extra else "")
         self.removed = sorted({r.word for r in small})
         # Words holding a cut character can never match inside a run of text.
         words = table.select("word").where((F.length("word") > 1) & ~F.col("word").rlike(self.cut_class)).distinct()
-        # A dictionary up to max_words is broadcast into the lookups; a larger one is
-        # joined with a shuffle on the candidate piece instead.
-        self.broadcast = words.limit(max_words + 1).count() <= max_words
         self.words = words
         self.max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
 
-    def removed_map(self) -> Column:
-        return _literal_set(self.removed)
-
-
-def _literal_set(values: list[str]) -> Column:
-    if not values:
-        return F.create_map().cast("map<string,boolean>")
-    return F.map_from_arrays(F.array(*[F.lit(v) for v in values]), F.array_repeat(F.lit(True), len(values)))
-
 
 def segment_docs(docs: DataFrame, dictionary: Dictionary, key: str = "comment_id", text: str = "content") -> DataFrame:
     """(key, words) for documents given one row per key.
 
     Each character position gets its candidate pieces of 2..max_len characters; one
-    broadcast hash join per length marks the pieces that are dictionary words, and the
+    join per length marks the pieces that are dictionary words, and the
     longest marked length is the position's match. Positions are gathered back per
     document (the input's partitioning by key is reused, so this adds no shuffle) and
     walked left to right: skip cut characters, take the longest match, else one
@@ -89,7 +70,7 @@ def segment_docs(docs: DataFrame, dictionary: Dictionary, key: str = "comment_id
         hits = dictionary.words.where(F.length("word") == n).select(
             F.col("word").alias(f"c{n}"), F.lit(True).alias(f"m{n}")
         )
-        ex = ex.join(F.broadcast(hits) if dictionary.broadcast else hits, f"c{n}", "left")
+        ex = ex.join(hits, f"c{n}", "left")
     cut = dictionary.cut_class
     best = F.lit(1)
     for n in lengths:  # the last test wrapped is the longest length, so it wins
@@ -116,8 +97,7 @@ def segment_docs(docs: DataFrame, dictionary: Dictionary, key: str = "comment_id
 def remove_stop_words(words, dictionary: Dictionary) -> Column:
     """Drops words tagged 'stop' or 'w' and white-space-only pieces, keeping order."""
     w = F.col(words) if isinstance(words, str) else words
-    removed = dictionary.removed_map()
-    return F.filter(w, lambda x: removed[x].isNull() & ~x.rlike(r"^\s*$"))
+    return F.filter(w, lambda x: ~x.isin(dictionary.removed) & ~x.rlike(r"^\s*$"))
 
 
 def one_per_id(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -163,13 +143,11 @@ def tf_idf(docs: DataFrame, key: str = "comment_id", words: str = "words", n_doc
 
 
 def chi_square_terms(docs: DataFrame, label: str = "label", key: str = "comment_id", words: str = "words",
-                     k: int = 50, max_labels: int = 1000) -> DataFrame:
+                     k: int = 50) -> DataFrame:
     """The k terms whose presence is most tied to the label (Pearson chi-square of the
     presence-by-label table, no continuity correction), smallest p-value first, ties by
     larger chi2 then term. The few label totals are model parameters read once."""
-    totals = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(max_labels + 1).collect()
-    if len(totals) > max_labels:
-        raise ValueError(f"more than {max_labels} labels")
+    totals = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
     n = float(sum(r.n for r in totals))
     presence = docs.select(key, label, F.explode(F.array_distinct(words)).alias("term"))
     per = presence.groupBy("term", label).agg(F.count(F.lit(1)).alias("n_tl"))

@@ -12,6 +12,7 @@ from courtside.functions.times import parse_date
 from courtside.functions.urls import first_match, register_url_functions
 from courtside.operators import clickstream as ops
 from courtside.session import fresh_path, shared_path, use_utc
+from courtside.sources.files import scan_numbered_lines
 from courtside.sources.partitioned import DAILY_VISIT_DDL, ensure_table, overwrite_partitions
 from courtside.sources.sql_scripts import packaged_script, run_sql_script
 from courtside.sources.tables import read_table
@@ -95,18 +96,21 @@ def daily_visit_all_days(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_visit(log.select(F.col("ds").alias("date"), "session_id", "guid"))
 
 
-def parsed_track_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """track_lines with the decoded struct ``f`` of each line."""
+def parsed_track_lines(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Log lines with the decoded struct ``f`` of each, from the text files at ``source`` or
+    from the folder's table of lines."""
     use_utc(spark)
-    return read_table(spark, folder, "track_lines").withColumn("f", track_line_fields("line"))
+    lines = scan_numbered_lines(spark, source) if source else read_table(spark, folder, "track_lines")
+    return lines.withColumn("f", track_line_fields("line"))
 
 
-def daily_visit_from_lines(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+def daily_visit_from_lines(spark: SparkSession, folder: str, report_path: str | None = None,
+                           source: str | None = None) -> DataFrame:
     """Daily visit report from raw tab-separated lines, per calendar day of track time.
 
     Malformed lines (blank, under 18 fields, an invalid day) are dropped and their count
     is written to a one-row report table at ``report_path``."""
-    lines = parsed_track_lines(spark, folder)
+    lines = parsed_track_lines(spark, folder, source)
     day = parse_date(F.substring("f.track_time_text", 1, 10))
     good = (~F.col("f.blank")) & (F.col("f.n_fields") >= 18) & day.isNotNull()
     hits = lines.select(
@@ -121,9 +125,10 @@ def daily_visit_from_lines(spark: SparkSession, folder: str, report_path: str |
     return ops.daily_visit(hits.where(F.col("good") & (F.length("url") > 0)))
 
 
-def parse_track_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+def parse_track_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None,
+                      source: str | None = None) -> DataFrame:
     """Good lines as typed hit rows; rejected lines go to a quarantine table with a reason."""
-    lines = parsed_track_lines(spark, folder)
+    lines = parsed_track_lines(spark, folder, source)
     quarantine_path = quarantine_path or fresh_path(spark, "quarantine", "track_lines")
     (
         lines.where(F.col("f.reason").isNotNull())

@@ -134,11 +134,11 @@ def comment_classifier_bayes(spark: SparkSession, folder: str, report_path: str
 
 
 def comment_classifier_mlp(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    return _train_and_score(spark, folder, classify.mlp_pipeline(), "comment_mlp", report_path)
+    return _train_and_score(spark, folder, classify.mlp_pipeline(partitions=spark.sparkContext.defaultParallelism), "comment_mlp", report_path)
 
 
 def comment_classifier_forest(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    return _train_and_score(spark, folder, classify.forest_pipeline(), "comment_forest", report_path)
+    return _train_and_score(spark, folder, classify.forest_pipeline(partitions=spark.sparkContext.defaultParallelism), "comment_forest", report_path)
 
 
 def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +172,7 @@ def comment_label_audit(spark: SparkSession, folder: str, out_path: str | None =
     train = materialize(labelled_comments(spark, folder, "human"))
     model = classify.fit_text_model(classify.bayes_pipeline(), train)
     machine = labelled_comments(spark, folder, "machine", dedupe_pairs=False)
-    pred = classify.score_text(model, machine, ["comment_id", "label"]).withColumnRenamed("label", "machine_label")
+    pred = materialize(classify.score_text(model, machine, ["comment_id", "label"]).withColumnRenamed("label", "machine_label"))
     path = out_path or fresh_path(spark, "exports", "label_disagreements")
     pred.where(F.col("machine_label") != F.col("predicted")).select("comment_id").orderBy("comment_id").coalesce(
         1
@@ -185,7 +185,8 @@ def _word_vectors(spark: SparkSession, folder: str, size: int, seed: int = 1234)
 
     d = dictionary(spark, folder)
     docs = materialize(text_ops.segmented(comments_table(spark, folder), d, stop=True))
-    model = Word2Vec(inputCol="words", outputCol="_v", vectorSize=size, minCount=1, seed=seed).fit(docs)
+    model = Word2Vec(inputCol="words", outputCol="_v", vectorSize=size, minCount=1, seed=seed,
+                     numPartitions=spark.sparkContext.defaultParallelism, maxIter=2).fit(docs)
     return model.transform(docs)
 
 

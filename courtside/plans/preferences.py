@@ -9,7 +9,7 @@ from courtside.functions.json_settings import json_settings
 from courtside.ml.mining import association_rules, frequent_itemsets
 from courtside.operators import preferences as ops
 from courtside.session import fresh_path, use_utc
-from courtside.sources.files import export_delimited, export_lines
+from courtside.sources.files import export_delimited, export_lines, scan_csv
 from courtside.sources.tables import read_table
 from courtside.sources.versioned import read_version, write_version
 
@@ -18,9 +18,14 @@ def _teams(spark: SparkSession, folder: str) -> DataFrame:
     return ops.repair_team_rows(read_table(spark, folder, "followed_teams"))
 
 
-def settings_extract(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Rows of the three chosen settings, all eight columns, exported as one CSV file."""
-    settings = read_table(spark, folder, "user_settings").select(*ops.SETTINGS_COLUMNS)
+def settings_extract(spark: SparkSession, folder: str, out_path: str | None = None, source: str | None = None) -> DataFrame:
+    """Rows of the three chosen settings, all eight columns, exported as one CSV file.
+    ``source`` names headerless CSV files to read instead of the folder's table."""
+    if source:
+        # With any other null text than the default, a quoted empty value stays empty.
+        settings = scan_csv(spark, source, ", ".join(f"{c} STRING" for c in ops.SETTINGS_COLUMNS), escape='"', nullValue="\0")
+    else:
+        settings = read_table(spark, folder, "user_settings").select(*ops.SETTINGS_COLUMNS)
     chosen = ops.chosen_settings(settings)
     export_delimited(chosen, out_path or fresh_path(spark, "exports", "settings_extract"), single_file=True)
     return chosen

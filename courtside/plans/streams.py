@@ -4,12 +4,14 @@ result. Checkpoints and outputs live under the shared folder; pass ``checkpoint`
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.messages import visit_fields
 from courtside.operators.sessions import inactivity_sessions
-from courtside.session import bounded_broadcast, fresh_path, use_utc
+from courtside.session import fresh_path, use_utc
 from courtside.sources.tables import read_table
 from courtside.streaming import jobs
 from courtside.streaming.sinks import batch_writer, check_jdbc_target, last_batch, latest_per_key, read_batches
@@ -51,26 +53,24 @@ def stream_sliding_area_sales(spark: SparkSession, folder: str, length: str = "1
 
 def stream_seeded_area_totals(spark: SparkSession, folder: str, checkpoint: str | None = None, sink: str | None = None,
                               source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per order message, the running total of its day and area, started from the opening
+    amounts. The stream stores valid orders, each once, and totals are summed when they are
+    read, so an order counts in its own place however late it comes."""
     ckpt, out = _paths(spark, "seeded_area_totals", checkpoint, sink)
     orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files))
-    openings = bounded_broadcast(read_table(spark, folder, "area_openings"))
-    jobs.run_to_end(jobs.seeded_area_totals(orders, openings), out, ckpt, "append")
-    return read_batches(spark, out, jobs.SEEDED_SCHEMA).drop("batch_id")
+    jobs.run_to_end(jobs.area_orders(orders), out, ckpt, "append")
+    stored = read_batches(spark, out, jobs.AREA_ORDERS_DDL).drop("batch_id")
+    return jobs.seeded_area_totals(stored, read_table(spark, folder, "area_openings"))
 
 
 def stream_area_sales_alerts(spark: SparkSession, folder: str, threshold: int = 1000, checkpoint: str | None = None,
                              sink: str | None = None, source: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Per order message: the running total of its day and area (started from the opening
-    amounts) and whether this message made the total reach ``threshold``. The flag is a
-    projection on the stateful running totals, so it needs no state of its own."""
-    ckpt, out = _paths(spark, "area_sales_alerts", checkpoint, sink)
-    orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files))
-    openings = bounded_broadcast(read_table(spark, folder, "area_openings"))
-    totals = jobs.seeded_area_totals(orders, openings)
+    amounts) and whether this message made the total reach ``threshold``."""
+    totals = stream_seeded_area_totals(spark, folder, checkpoint, sink, source, max_files)
     crossed = (F.col("running_total") >= threshold) & (F.col("running_total") - F.col("amount") < threshold)
-    jobs.run_to_end(totals.withColumn("crossed", crossed), out, ckpt, "append")
-    return read_batches(spark, out, jobs.SEEDED_SCHEMA + ", crossed BOOLEAN").drop("batch_id")
+    return totals.withColumn("crossed", crossed)
 
 
 def stream_daily_uv(spark: SparkSession, folder: str, checkpoint: str | None = None, sink: str | None = None,
@@ -140,8 +140,10 @@ def stream_sales_to_database(spark: SparkSession, folder: str, url: str | None =
     rows = orders.select(*SALES_COLUMNS)
     check_jdbc_target(rows, table)
     if url:
-        jobs.run_to_end(rows, out, ckpt, "append", foreach=jdbc_batch_writer(url, table, properties))
-        return spark.read.jdbc(url, table, properties=properties or {}).select(*SALES_COLUMNS)
+        run_id = hashlib.md5(ckpt.encode()).hexdigest()
+        jobs.run_to_end(rows, out, ckpt, "append", foreach=jdbc_batch_writer(url, table, run_id, properties))
+        written = spark.read.jdbc(url, table, properties=properties or {})
+        return written.where(F.col("run_id") == run_id).select(*SALES_COLUMNS)
     jobs.run_to_end(rows, out, ckpt, "append")
     ddl = "msg_offset BIGINT, area_id INT, order_id INT, amount INT, order_time TIMESTAMP"
     return read_batches(spark, out, ddl).select(*SALES_COLUMNS)

@@ -1,4 +1,4 @@
-"""Session-level helpers: time zone, the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: time zone, the shared work folder and settings for large inputs."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows above which a side is never broadcast, whatever its byte estimate.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -56,14 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows; otherwise return it
-    as is so the planner shuffles both sides. The count is one cheap job on a small side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once to the shared checkpoint folder and returns a DataFrame that
     reads it back. Used where one result feeds several passes (a join with its own

@@ -3,15 +3,37 @@ JSON lines, Parquet, LIBSVM, and single- or multi-file delimited exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (column ``value``) from a local, HDFS or object-store path."""
     return spark.read.text(path)
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line`` of text files. Large files are read in
+    blocks by many tasks: lines are numbered within their block, and each block goes on from the
+    number of lines before it."""
+    block = ["file", "block"]
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = lines.groupBy(*block).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(*block, "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return lines.join(starts, block).select(
+        "file_name", (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line"
+    )
+
+
 def scan_delimited(lines: DataFrame, sep: str, fields: dict[int, tuple[str, str]], col: str = "value") -> DataFrame:
     """Picks typed fields by position from separated lines.
 

@@ -6,21 +6,12 @@ Replayed messages are dropped by their offset."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from courtside.functions.messages import message_words, order_fields, visit_fields
 from courtside.streaming.sinks import batch_writer
 
-# Functions of this module run in Python workers; ship them by value so executors do
-# not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ORDER_DDL = "msg_offset BIGINT, broker_partition INT, msg_key STRING, value STRING, arrival_ts TIMESTAMP"
 VISIT_DDL = "msg_offset BIGINT, broker_partition INT, value STRING, arrival_ts TIMESTAMP"
 WORD_DDL = "msg_offset BIGINT, value STRING, arrival_ts TIMESTAMP"
@@ -124,44 +115,34 @@ def sliding_area_sales(orders: DataFrame, length: str = "10 seconds", slide: str
     )
 
 
-SEEDED_SCHEMA = "msg_offset BIGINT, area_key STRING, amount INT, running_total BIGINT"
-
-
-def _running_totals(key, rows, state):
-    """Per area key: running total over this batch's orders in arrival order, starting
-    from the saved total, or from the opening amount the first time the key is seen."""
-    frames = list(rows)
-    batch = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    batch = batch.sort_values(["arrival_ts", "msg_offset"], kind="mergesort")
-    start = state.get[0] if state.exists else int(batch["seed"].iloc[0])
-    totals = start + batch["amount"].astype("int64").cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "msg_offset": batch["msg_offset"].astype("int64"),
-            "area_key": batch["area_key"],
-            "amount": batch["amount"].astype("int32"),
-            "running_total": totals.astype("int64"),
-        }
-    )
+AREA_ORDERS_DDL = "msg_offset BIGINT, area_key STRING, amount INT, arrival_ts TIMESTAMP"
+
+
+def area_orders(orders: DataFrame) -> DataFrame:
+    """Orders with the key of their day and area (``date_area``)."""
+    key = F.concat_ws("_", "date", F.col("area_id").cast("string"))
+    return orders.select("msg_offset", key.alias("area_key"), "amount", "arrival_ts")
 
 
 def seeded_area_totals(orders: DataFrame, openings: DataFrame) -> DataFrame:
-    """One row per order: the running total of its area key (date_area), started from
-    the opening amount of that key (0 if none).
-
-    The seed comes from a stream-static join with the openings table (pass it through
-    ``session.bounded_broadcast`` to broadcast it after a size check); the running state
-    is one number per key, kept by ``applyInPandasWithState``."""
-    keyed = orders.withColumn("area_key", F.concat_ws("_", "date", F.col("area_id").cast("string")))
-    seeded = keyed.join(openings.select("area_key", F.col("opening_amount").alias("seed")), "area_key", "left")
-    seeded = seeded.withColumn("seed", F.coalesce("seed", F.lit(0)).cast("bigint"))
-    return seeded.groupBy("area_key").applyInPandasWithState(
-        _running_totals,
-        outputStructType=SEEDED_SCHEMA,
-        stateStructType="total BIGINT",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """One row per order: the running total of its area key in order of arrival, started from
+    the opening amount of that key (0 if none). Takes the stored rows of ``area_orders``.
+
+    Totals run within an hour of arrival and start from the sums of the hours before it, so a
+    busy area's day is spread over many tasks."""
+    hour = F.date_trunc("hour", "arrival_ts")
+    sums = orders.groupBy("area_key", hour.alias("hour")).agg(F.sum("amount").alias("in_hour"))
+    earlier = Window.partitionBy("area_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.join(openings, "area_key", "left").select(
+        "area_key", "hour",
+        (F.coalesce("opening_amount", F.lit(0)) + F.coalesce(F.sum("in_hour").over(earlier), F.lit(0))).alias("start"),
+    )
+    so_far = Window.partitionBy("area_key", "hour").orderBy("arrival_ts", "msg_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        orders.withColumn("hour", hour)
+        .withColumn("so_far", F.sum("amount").over(so_far))
+        .join(starts, ["area_key", "hour"])
+        .select("msg_offset", "area_key", "amount", (F.col("start") + F.col("so_far")).cast("bigint").alias("running_total"))
     )
 
 

@@ -65,10 +65,12 @@ def _table_exists(conn, table: str) -> bool:
     return False
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, batch_rows: int = 1000):
+def jdbc_batch_writer(url: str, table: str, run_id: str, properties: dict | None = None, batch_rows: int = 1000):
     """foreachBatch function appending each batch to a JDBC table in round trips of
-    ``batch_rows`` rows. Rows carry ``batch_id``; before inserting, rows of the same
-    batch id are deleted, so a replayed batch replaces its earlier attempt."""
+    ``batch_rows`` rows. Rows carry ``run_id`` and ``batch_id``; before inserting, rows of the
+    same batch of the same run are deleted, so a replayed batch replaces its earlier attempt and
+    leaves other streams' rows alone. Batch ids start anew with every checkpoint, so ``run_id``
+    must stand for the checkpoint."""
     props = dict(properties or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,13 +79,14 @@ def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, batc
         conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
         try:
             if _table_exists(conn, table):
-                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
-                stmt.setLong(1, batch_id)
+                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE run_id = ? AND batch_id = ?")
+                stmt.setString(1, run_id)
+                stmt.setLong(2, batch_id)
                 stmt.executeUpdate()
         finally:
             conn.close()
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("append")
             .option("batchsize", str(batch_rows))
             .jdbc(url, table, properties=props)

@@ -111,8 +111,8 @@ def test_term_statistics_match_brute_force(spark):
         assert abs(r.p_value - math.erfc(math.sqrt(c / 2))) <= 1e-9 * max(1e-300, r.p_value) + 1e-300
 
 
-@pytest.mark.parametrize("max_words", [500_000, 2])
-def test_segment_edge_cases(spark, max_words):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_segment_edge_cases(spark, scratch, threshold):
     from courtside.operators.text import Dictionary, segment_docs
 
     # A tiny dictionary and texts made up for the test.
@@ -120,12 +120,17 @@ def test_segment_edge_cases(spark, max_words):
         [("比赛", 1, "n"), ("比赛结果", 1, "n"), ("结果", 1, "n"), ("，", 1, "w"), ("的", 1, "stop"), ("ab", 1, "n")],
         "word string, weight bigint, tag string",
     )
-    d = Dictionary(words, max_words=max_words)
-    assert d.broadcast == (max_words > 2)
+    words.write.parquet(f"{scratch}/words")
+    d = Dictionary(spark.read.parquet(f"{scratch}/words"))
     docs = spark.createDataFrame(
         [(1, "比赛结果的比赛，结果"), (2, ""), (3, "!!!"), (4, "abc ab"), (5, "比😀赛")], "comment_id long, content string"
     )
-    got = {r.comment_id: r.words for r in segment_docs(docs, d).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        got = {r.comment_id: r.words for r in segment_docs(docs, d).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got[1] == ["比赛结果", "的", "比赛", "结果"]
     assert got[2] == [] and got[3] == []
     assert got[4] == ["ab", "c", "ab"]

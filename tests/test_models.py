@@ -108,3 +108,27 @@ def test_vector_forest_decodes_labels(spark, scratch):
     labels = {r.label for r in rows}
     assert rows and {r.predicted for r in rows} <= set(range(10)) and labels <= set(range(10))
     assert "Tree" in spark.read.parquet(f"{scratch}/rf/trees").first().trees
+
+
+@pytest.mark.parametrize("job", [plans.comment_classifier_mlp, plans.comment_classifier_forest])
+def test_classifiers_on_word_vectors_reach_their_accuracy(spark, job):
+    from courtside.ml.classify import accuracy
+
+    assert accuracy(job(spark, data_dir("sf0.1"))).first().accuracy >= 0.8
+
+
+def test_label_audit_covers_all_machine_labels(spark):
+    folder = data_dir("sf0.1")
+    rows = plans.comment_label_audit(spark, folder).collect()
+    machine = spark.read.parquet(f"{folder}/comments.parquet").where("label_source = 'machine' AND label IS NOT NULL")
+    assert sum(r.n for r in rows) == machine.select("comment_id").distinct().count()
+    assert sum(r.n for r in rows if r.machine_label == r.predicted) / sum(r.n for r in rows) >= 0.8
+
+
+def test_comment_vectors_and_clusters_cover_all_comments(spark):
+    folder = data_dir("sf0.01")
+    n = spark.read.parquet(f"{folder}/comments.parquet").select("comment_id").distinct().count()
+    vectors = plans.embed_comments(spark, folder).collect()
+    assert len(vectors) == n and {len(r.vector) for r in vectors} == {20}
+    clusters = plans.comment_clusters(spark, folder).collect()
+    assert len(clusters) == n and {r.cluster for r in clusters} == {0, 1, 2}

@@ -99,6 +99,13 @@ def test_conf_json_variants(spark):
         ("10", "not json"),
         ("11", '{"top_menu":"1","extra":{"a":[1,2]},"onlycare":150}'),
         ("12", '  {"top_menu":""}  '),
+        ("13", '{"top_menu":"1"}}'),
+        ("14", '{"top_menu":"1"} {}'),
+        ("15", '{"top_menu":"1"},{"top_menu":"2"}'),
+        ("16", '{"top_menu":"1"}] }'),
+        ("17", '{"top_menu":1.50,"onlycare":-2E+3 ,"room_id":true}'),
+        ("18", '{"other":"{\\"room_id\\":1.0}","room_id": 10.0}'),
+        ("19", '{"top_menu":null}'),
     ]
     df = spark.createDataFrame(rows, "id string, conf_str string")
     s = json_settings("conf_str")
@@ -107,7 +114,10 @@ def test_conf_json_variants(spark):
     assert got["2"] == ("2,4", "1", "91160")
     assert got["3"] == ("7", None, "1")
     assert got["4"] == ("3", None, "39824")
-    for k in ("5", "6", "7", "8", "9", "10"):
+    assert got["17"] == ("1.50", "-2E+3", "true")
+    assert got["18"] == (None, None, "10.0")
+    assert got["19"] == (None, None, None)
+    for k in ("5", "6", "7", "8", "9", "10", "13", "14", "15", "16"):
         assert got[k] == (None, None, None), k
     assert got["11"] == ("1", "150", None)
     assert got["12"] == ("", None, None)

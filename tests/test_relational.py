@@ -63,7 +63,6 @@ def test_union_keeps_duplicates_and_sql_functions(spark):
 def test_lookup_join_and_catalog_partition(spark, scratch):
     fact = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "k string, v int")
     keys = spark.createDataFrame([("a",), ("z",)], "k string")
-    assert sorted(x.v for x in r.lookup_join(fact, keys, "k", max_broadcast_rows=10).collect()) == [1, 3]
     assert sorted(x.v for x in r.lookup_join(fact, keys, "k").collect()) == [1, 3]
     from courtside.sources.tables import scan_table
 

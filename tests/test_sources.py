@@ -68,3 +68,39 @@ def test_new_catalog_entry_sees_partitions_written_before(spark, scratch):
     ensure_table(spark, "kept_report", "pv BIGINT, date STRING", ["date"], path)
     assert [tuple(r) for r in spark.table("kept_report").collect()] == [(1, "2028-01-03")]
     spark.sql("DROP TABLE kept_report")
+
+
+def test_log_lines_from_text_files_keep_their_numbers(spark, scratch):
+    from courtside.plans.clickstream import daily_visit_from_lines, parse_track_lines
+
+    def line(i):  # made up for the test
+        return "\t".join([str(i), f"http://a/{i}", "", "", "", "g", "", "", "", "", f"s{i % 3}", "", "", "", "", "", "", "2028-01-03 10:00:00"])
+
+    os.makedirs(f"{scratch}/logs")
+    for name, n in (("a.log", 500), ("b.log", 20)):
+        with open(f"{scratch}/logs/{name}", "w") as f:
+            f.writelines(("" if i % 10 == 0 else line(i)) + "\n" for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # many blocks of one file
+    try:
+        got = parse_track_lines(spark, scratch, f"{scratch}/bad", source=f"{scratch}/logs").collect()
+        days = daily_visit_from_lines(spark, scratch, source=f"{scratch}/logs").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.file_name, r.line_no) for r in got) == [(f, i) for f, n in (("a.log", 500), ("b.log", 20)) for i in range(1, n + 1) if i % 10]
+    assert all(r.hit_id == str(r.line_no) for r in got)
+    assert spark.read.parquet(f"{scratch}/bad").count() == 52
+    assert [(r.date, r.pv, r.session_num) for r in days] == [("2028-01-03", 468, 3)]
+
+
+def test_settings_from_csv_files(spark, scratch):
+    from courtside.plans.preferences import settings_extract
+
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w") as f:  # made up for the test
+        f.write('id,udid,usercode,platform,name,val,createtime,os\n')
+        f.write('1,d,,android,score_push, 1,2028-01-01,"say ""hi"", twice"\n2,d,"",ios,other,1,t,o\n3,d,"",ios,score_push,on,t,o\n')
+    got = settings_extract(spark, scratch, f"{scratch}/out", source=f"{scratch}/csv").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [
+        ("1", "d", None, "android", "score_push", " 1", "2028-01-01", 'say "hi", twice'), ("3", "d", "", "ios", "score_push", "on", "t", "o")
+    ]
