@@ -14,6 +14,7 @@ from courtside.llm.fingerprints import simhash_groups
 from courtside.llm.licenses import scan_licenses
 from courtside.llm.passages import repeated_passages
 from courtside.llm.quality import score_quality
+from courtside.llm.runs import repeated_runs
 from courtside.llm.sharding import place_on_ring
 from courtside.llm.token_files import read_token_files, token_checksums, write_token_files
 from courtside.session import fresh_path
@@ -65,8 +66,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs of 50 words or more that documents repeat."""
-    return repeated_passages(read_table(spark, folder, "documents"))
+    """Paragraphs of 50 words or more that documents repeat, exactly or nearly, and runs of as many
+    words that they repeat verbatim in any place."""
+    docs = read_table(spark, folder, "documents")
+    return repeated_passages(docs).unionByName(repeated_runs(docs))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
