@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.alignment import alignment_report
 from courtside.llm.bpe import token_digests
 from courtside.llm.contamination import contaminated
 from courtside.llm.exact_copies import exact_groups
@@ -17,6 +18,7 @@ from courtside.llm.quality import score_quality
 from courtside.llm.runs import repeated_runs
 from courtside.llm.sharding import place_on_ring
 from courtside.llm.token_files import read_token_files, token_checksums, write_token_files
+from courtside.llm.whitening import whiten
 from courtside.session import fresh_path
 from courtside.sources.tables import read_table
 
@@ -75,3 +77,14 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents."""
     return score_quality(read_table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and of a sentencepiece vocabulary meet in all documents."""
+    docs = read_table(spark, folder, "documents")
+    return alignment_report(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of all embeddings. A deviation is null if it fits no long."""
+    return whiten(read_table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
