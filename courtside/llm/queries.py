@@ -14,6 +14,7 @@ from courtside.llm.exact_copies import exact_groups
 from courtside.llm.fingerprints import simhash_groups
 from courtside.llm.licenses import scan_licenses
 from courtside.llm.passages import repeated_passages
+from courtside.llm.personal_data import personal_data_report
 from courtside.llm.quality import score_quality
 from courtside.llm.runs import repeated_runs
 from courtside.llm.sharding import place_on_ring
@@ -79,6 +80,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(read_table(spark, folder, "documents"))
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    return personal_data_report(read_table(spark, folder, "documents"))
+
+
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the ids of a byte-level and of a sentencepiece vocabulary meet in all documents."""
     docs = read_table(spark, folder, "documents")
