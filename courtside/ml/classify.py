@@ -4,8 +4,8 @@ confusion reports. Predicted labels are always decoded back to label values."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, StringIndexer, Word2Vec
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,18 +21,6 @@ def decode_binary(prediction: str = "prediction"):
     return F.when(F.col(prediction) == 1.0, F.lit(POSITIVE)).otherwise(F.lit("negative"))
 
 
-def bayes_pipeline(words: str = "words", smoothing: float = 1.0) -> Pipeline:
-    """Term counts, IDF = ln((N + 1) / (df + 1)) over the training rows, unit L2 length,
-    multinomial naive Bayes."""
-    return Pipeline(stages=[
-        # No vocabulary cap: every training term is a feature, as the weights require.
-        CountVectorizer(inputCol=words, outputCol="_tf", vocabSize=(1 << 31) - 1),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_x", p=2.0),
-        NaiveBayes(featuresCol="_x", labelCol="_y", smoothing=smoothing, modelType="multinomial"),
-    ])
-
-
 def mlp_pipeline(words: str = "words", size: int = 100, layers=(100, 6, 5, 2), seed: int = 1234,
                  max_iter: int = 128, block: int = 512, partitions: int = 1) -> Pipeline:
     """Averaged word vectors, trained in ``partitions`` tasks, into a multilayer perceptron."""

@@ -1,4 +1,4 @@
-"""k-means on user-by-item counts and on text vectors: fit, assign, sweep k, exemplars."""
+"""k-means on short dense vectors: fit, assign, and the rows nearest to each centre."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.hashing import hash_unit
 from courtside.operators.vectors import as_vector, nearest_centre
-from courtside.session import materialize
 
 
 def fit_kmeans(df: DataFrame, values: str, k: int, max_iter: int = 20, seed: int = 11):
@@ -27,11 +25,6 @@ def assign(df: DataFrame, key: str, values: str, centres: list[list[float]]) ->
     return df.select(key, nc["cluster"].alias("cluster"), nc["sq_distance"].alias("sq_distance"))
 
 
-def first_rows_as_centres(df: DataFrame, key: str, values: str, k: int) -> list[list[float]]:
-    """Vectors of the k smallest keys, in key order (a take-ordered, k rows)."""
-    return [list(map(float, r[values])) for r in df.orderBy(key).limit(k).collect()]
-
-
 def exemplars(assigned: DataFrame, key: str, n: int = 20) -> DataFrame:
     """Per cluster its n closest rows, ties by key. ``row_number() <= n`` lets Spark cut
     each task's rows to n per cluster before the shuffle, so a large cluster stays cheap."""
@@ -41,21 +34,3 @@ def exemplars(assigned: DataFrame, key: str, n: int = 20) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("cluster", "rank", key, "sq_distance")
     )
-
-
-def sweep(df: DataFrame, key: str, values: str, ks: list[int], max_iter: int = 20, seed: int = 11,
-          holdout: float | None = None) -> DataFrame:
-    """Training cost for each k, and with ``holdout`` the cost of held-out rows (those
-    with hash_unit(seed, key) < holdout) under the model fitted on the rest."""
-    spark = df.sparkSession
-    data = materialize(df.withColumn("_held", hash_unit(seed, key) < F.lit(float(holdout or 0.0))))
-    train = data.where(~F.col("_held"))
-    out = []
-    for k in ks:
-        model = fit_kmeans(train, values, k, max_iter, seed)
-        held_cost = None
-        if holdout:
-            held = assign(data.where(F.col("_held")), key, values, centres_of(model))
-            held_cost = held.agg(F.sum("sq_distance")).first()[0]
-        out.append((int(k), float(model.summary.trainingCost), held_cost))
-    return spark.createDataFrame(out, "k INT, cost DOUBLE, holdout_cost DOUBLE")

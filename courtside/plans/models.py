@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.hashing import hash_unit
-from courtside.ml import classify, clustering
+from courtside.ml import bayes, classify, clustering, sparse_kmeans
 from courtside.ml.factors import fit_factors
 from courtside.operators import preferences as prefs
 from courtside.operators import text as text_ops
 from courtside.operators import vectors
 from courtside.plans.comments import comments_table, dictionary
-from courtside.plans.preferences import team_matrix
 from courtside.session import fresh_path, materialize, path_exists, shared_path
 from courtside.sources.files import export_delimited, export_lines, scan_libsvm, to_libsvm_lines
 from courtside.sources.tables import read_table
@@ -31,53 +29,55 @@ def model_path(spark: SparkSession, name: str, folder: str) -> str:
 # ---- user clustering -------------------------------------------------------------
 
 
+def follow_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each user (``who``) follows each team (``what``)."""
+    teams = prefs.repair_team_rows(read_table(spark, folder, "followed_teams"))
+    return teams.groupBy(F.col("usercode").alias("who"), F.col("name").alias("what")).agg(F.count("*").cast("double").alias("count"))
+
+
 def user_team_kmeans(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 20, seed: int = 11,
                      out_path: str | None = None) -> DataFrame:
-    """Users clustered by followed-team counts. Saves the model and its centres, writes
+    """Users clustered by followed-team counts. Saves the centres, which are the whole model, writes
     the assignment as one CSV file and the cost (sum of squared distances) as a report."""
-    matrix = materialize(team_matrix(spark, folder).select("usercode", "counts"))
-    model = clustering.fit_kmeans(matrix, "counts", k, max_iter, seed)
-    centres = clustering.centres_of(model)
+    counts = materialize(follow_counts(spark, folder))
     base = out_path or fresh_path(spark, "models", "user_team_kmeans")
-    model.write().overwrite().save(f"{base}/model")
-    spark.createDataFrame([(i, c) for i, c in enumerate(centres)], "cluster INT, centre ARRAY<DOUBLE>").write.mode(
-        "overwrite"
-    ).parquet(f"{base}/centres")
-    scored = model.transform(matrix.withColumn("_v", vectors.as_vector("counts")))
-    d = vectors.squared_distances("counts", centres)
-    assigned = scored.select(
-        "usercode",
-        F.col("prediction").cast("int").alias("cluster"),
-        F.element_at(d, F.col("prediction").cast("int") + 1).alias("sq_distance"),
-    )
+    sparse_kmeans.fit(counts, [k], max_iter, seed).write.mode("overwrite").parquet(f"{base}/centres")
+    assigned = materialize(_assigned(counts, spark.read.parquet(f"{base}/centres"), k))
     export_delimited(assigned, f"{base}/assignment", single_file=True)
-    spark.read.schema("usercode STRING, cluster INT, sq_distance DOUBLE").csv(f"{base}/assignment").agg(
-        F.sum("sq_distance").alias("cost")
-    ).write.mode("overwrite").parquet(f"{base}/cost")
+    assigned.agg(F.sum("sq_distance").alias("cost")).write.mode("overwrite").parquet(f"{base}/cost")
     return assigned
 
 
+def _assigned(counts: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    return sparse_kmeans.nearest(counts, centres, [k]).select(F.col("who").alias("usercode"), "cluster", "sq_distance")
+
+
 def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10), holdout: float | None = None,
                            seed: int = 11) -> DataFrame:
     """k-means cost for each k over all users, to choose k. With ``holdout`` that share of the users
     is left out of the fit and gets a cost of its own."""
-    matrix = team_matrix(spark, folder).select("usercode", "counts")
-    return clustering.sweep(matrix, "usercode", "counts", list(ks), seed=seed, holdout=holdout)
-
-
-def _fixed_assignment(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    matrix = team_matrix(spark, folder).select("usercode", "counts")
-    centres = clustering.first_rows_as_centres(matrix, "usercode", "counts", k)
-    return clustering.assign(matrix, "usercode", "counts", centres)
+    held = hash_unit(seed, "who") < F.lit(float(holdout or 0.0))
+    counts = materialize(follow_counts(spark, folder).withColumn("held", held))
+    centres = sparse_kmeans.fit(counts.filter(~F.col("held")).drop("held"), list(ks), seed=seed)
+    users = counts.select("who", "held").distinct()
+    placed = sparse_kmeans.nearest(counts, centres, list(ks)).join(users, "who")
+    return placed.groupBy("k").agg(
+        F.sum(F.when(~F.col("held"), F.col("sq_distance"))).alias("cost"),
+        F.sum(F.when(F.col("held"), F.col("sq_distance"))).alias("holdout_cost"),
+    ).orderBy("k")
 
 
 def kmeans_assign_fixed(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Users assigned to the vectors of the k smallest usercodes as centres."""
-    return _fixed_assignment(spark, folder, k)
+    counts = materialize(follow_counts(spark, folder))
+    first = counts.select("who").distinct().orderBy("who").limit(k)
+    numbered = first.select("who", (F.row_number().over(Window.orderBy("who")) - 1).alias("cluster"))  # k rows
+    centres = counts.join(F.broadcast(numbered), "who").select(F.lit(k).alias("k"), "cluster", "what", F.col("count").alias("value"))
+    return _assigned(counts, materialize(centres), k)
 
 
 def cluster_exemplars(spark: SparkSession, folder: str, k: int = 5, n: int = 20) -> DataFrame:
-    return clustering.exemplars(_fixed_assignment(spark, folder, k), "usercode", n)
+    return clustering.exemplars(kmeans_assign_fixed(spark, folder, k), "usercode", n)
 
 
 def factorize_team_follows(spark: SparkSession, folder: str, rank: int = 20, iters: int = 10,
@@ -113,13 +113,8 @@ def _split(df: DataFrame):
     return df.where(~test), df.where(test)
 
 
-def _train_and_score(spark, folder, pipeline, name, report_path):
-    data = materialize(labelled_comments(spark, folder))
-    train, test = _split(data)
-    model = classify.fit_text_model(pipeline, train)
-    model.write().overwrite().save(model_path(spark, name, folder))
-    pred = classify.score_text(model, test, ["comment_id", "label"])
-    report = report_path or fresh_path(spark, "reports", name)
+def _reported(spark: SparkSession, pred: DataFrame, report: str) -> DataFrame:
+    """Writes predictions with their accuracy and confusion matrix, and reads the predictions back."""
     pred.write.mode("overwrite").parquet(f"{report}/predictions")
     out = spark.read.parquet(f"{report}/predictions")
     classify.accuracy(out).write.mode("overwrite").parquet(f"{report}/accuracy")
@@ -127,10 +122,22 @@ def _train_and_score(spark, folder, pipeline, name, report_path):
     return out
 
 
+def _train_and_score(spark, folder, pipeline, name, report_path):
+    data = materialize(labelled_comments(spark, folder))
+    train, test = _split(data)
+    model = classify.fit_text_model(pipeline, train)
+    model.write().overwrite().save(model_path(spark, name, folder))
+    return _reported(spark, classify.score_text(model, test, ["comment_id", "label"]), report_path or fresh_path(spark, "reports", name))
+
+
 def comment_classifier_bayes(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
     """TF-IDF naive Bayes on human-labelled comments; scores the hash-chosen test split.
-    The fitted pipeline is saved; accuracy and the confusion matrix are written."""
-    return _train_and_score(spark, folder, classify.bayes_pipeline(), "comment_bayes", report_path)
+    The model's tables are saved; accuracy and the confusion matrix are written."""
+    train, test = _split(materialize(labelled_comments(spark, folder)))
+    path = model_path(spark, "comment_bayes", folder)
+    bayes.save(bayes.fit(train), path)
+    pred = bayes.score(test, bayes.load(spark, path), ["comment_id", "label"]).drop("p_positive")
+    return _reported(spark, pred, report_path or fresh_path(spark, "reports", "comment_bayes"))
 
 
 def comment_classifier_mlp(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
@@ -152,16 +159,14 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_comments_saved_model(spark: SparkSession, folder: str, path: str | None = None,
                                out_path: str | None = None) -> DataFrame:
-    """Loads the saved naive Bayes pipeline (training it first only if none is saved for
+    """Loads the saved naive Bayes model (training it first only if none is saved for
     these tables) and scores unlabelled comments; exports the predictions as one file."""
     path = path or model_path(spark, "comment_bayes", folder)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not path_exists(spark, f"{path}/classes/_SUCCESS"):
         comment_classifier_bayes(spark, folder)
-    model = PipelineModel.load(path)
-    d = dictionary(spark, folder)
     unlabelled = comments_table(spark, folder).where(F.col("label").isNull())
-    docs = text_ops.segmented(unlabelled, d, stop=True)
-    pred = classify.score_text(model, docs, ["comment_id"]).orderBy("predicted", "comment_id")
+    docs = text_ops.segmented(unlabelled, dictionary(spark, folder), stop=True)
+    pred = bayes.score(docs, bayes.load(spark, path), ["comment_id"]).drop("p_positive").orderBy("predicted", "comment_id")
     export_delimited(pred, out_path or fresh_path(spark, "exports", "comment_predictions"), single_file=True)
     return pred
 
@@ -169,10 +174,9 @@ def score_comments_saved_model(spark: SparkSession, folder: str, path: str | Non
 def comment_label_audit(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Machine labels scored by naive Bayes trained on all human labels: counts per
     (machine_label, predicted); disagreeing ids are written, sorted, to one file."""
-    train = materialize(labelled_comments(spark, folder, "human"))
-    model = classify.fit_text_model(classify.bayes_pipeline(), train)
+    model = bayes.fit(materialize(labelled_comments(spark, folder, "human")))
     machine = labelled_comments(spark, folder, "machine", dedupe_pairs=False)
-    pred = materialize(classify.score_text(model, machine, ["comment_id", "label"]).withColumnRenamed("label", "machine_label"))
+    pred = materialize(bayes.score(machine, model, ["comment_id", "label"]).withColumnRenamed("label", "machine_label"))
     path = out_path or fresh_path(spark, "exports", "label_disagreements")
     pred.where(F.col("machine_label") != F.col("predicted")).select("comment_id").orderBy("comment_id").coalesce(
         1
@@ -180,6 +184,35 @@ def comment_label_audit(spark: SparkSession, folder: str, out_path: str | None =
     return pred.groupBy("machine_label", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
+def doubtful_comment_labels(spark: SparkSession, folder: str, folds: int = 5, report_path: str | None = None) -> DataFrame:
+    """All labelled comments with the label that a model finds likelier, and the probability of the
+    given one. Comments are dealt into ``folds`` parts by their content, and each part is judged by a model
+    of the others, which has not seen that content. Comments per label source, label and likely label
+    are written to ``report_path``."""
+    rows = comments_table(spark, folder).where(F.col("label").isNotNull()).dropDuplicates(["comment_id"])
+    return label_doubts(rows, dictionary(spark, folder), folds, report_path or fresh_path(spark, "reports", "comment_labels"))
+
+
+def label_doubts(rows: DataFrame, words: text_ops.Dictionary, folds: int, report_path: str) -> DataFrame:
+    """See ``doubtful_comment_labels``. Takes one row per ``comment_id`` with ``content``, ``label`` and
+    ``label_source``."""
+    # Spam repeats a text thousands of times: each pair of text and label is read, learnt and judged once.
+    texts = rows.groupBy("content", "label").agg(F.min("comment_id").alias("comment_id"))
+    fold = F.floor(hash_unit(TEST_SEED, F.coalesce("content", F.lit(""))) * folds).cast("int")
+    docs = text_ops.segmented(texts.select("comment_id", "content", "label", fold.alias("fold")), words, extra=("content", "label", "fold"))
+    docs = materialize(docs)
+    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda part: part != F.col("fold"))
+    models = bayes.fit(docs.withColumn("fold", F.explode(others)), by="fold")
+    judged = bayes.score(docs, models, ["comment_id", "content", "label"], by="fold").select(
+        "content", "label", F.col("predicted").alias("likely"),
+        F.when(F.col("label") == classify.POSITIVE, F.col("p_positive")).otherwise(1 - F.col("p_positive")).alias("p_label"),
+    )
+    same = rows["content"].eqNullSafe(judged["content"]) & (rows["label"] == judged["label"])
+    out = materialize(rows.join(judged, same).select(rows["comment_id"], rows["label"], "likely", "p_label", "label_source"))
+    out.groupBy("label_source", "label", "likely").agg(F.count("*").alias("comments")).write.mode("overwrite").parquet(report_path)
+    return out.drop("label_source")
+
+
 def _word_vectors(spark: SparkSession, folder: str, size: int, seed: int = 1234):
     from pyspark.ml.feature import Word2Vec
 

@@ -26,19 +26,50 @@ def test_matches_reference_sql(spark, name, sql, scale):
 def test_kmeans_laws(spark, scratch):
     folder = data_dir("sf0.01")
     out = plans.user_team_kmeans(spark, folder, out_path=f"{scratch}/km").collect()
-    centres = np.array([r.centre for r in spark.read.parquet(f"{scratch}/km/centres").orderBy("cluster").collect()])
     matrix = {r.usercode: np.array(r.counts) for r in preferences.team_matrix(spark, folder).collect()}
-    assert len({r.cluster for r in out}) <= 10 and len(out) == len(matrix)
+    places = {team: i for i, team in enumerate(preferences.team_matrix(spark, folder).first().teams)}
+    centres = np.zeros((10, len(places)))
+    for r in spark.read.parquet(f"{scratch}/km/centres").collect():
+        centres[r.cluster, places[r.what]] = r.value
+    assert len({r.cluster for r in out}) == 10 and len(out) == len(matrix)
     for r in out:
         d = ((centres - matrix[r.usercode]) ** 2).sum(axis=1)
         assert d[r.cluster] <= d.min() + 1e-9
         assert abs(d[r.cluster] - r.sq_distance) < 1e-6
+    for cluster in range(10):
+        mean = np.mean([matrix[r.usercode] for r in out if r.cluster == cluster], axis=0)
+        assert np.linalg.norm(mean - centres[cluster]) <= 1e-3 * np.linalg.norm(mean)
     files = [p for p in __import__("os").listdir(f"{scratch}/km/assignment") if p.startswith("part-")]
     assert len(files) == 1
     cost = spark.read.parquet(f"{scratch}/km/cost").first().cost
     assert abs(cost - sum(r.sq_distance for r in out)) < 1e-6
 
 
+def test_kmeans_is_as_good_as_on_dense_vectors(spark):
+    from courtside.ml.clustering import fit_kmeans
+
+    folder = data_dir("sf0.01")
+    (row,) = plans.user_team_kmeans_sweep(spark, folder, ks=(8,)).collect()
+    matrix = preferences.team_matrix(spark, folder)
+    assert row.cost <= 1.1 * min(fit_kmeans(matrix, "counts", 8, seed=s).summary.trainingCost for s in (1, 2, 3))
+
+
+def test_kmeans_plan_holds_neither_dense_rows_nor_centres(spark):
+    plan = plans.kmeans_assign_fixed(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "transform(" not in plan
+
+
+def test_kmeans_on_few_rows(spark):
+    from courtside.ml import sparse_kmeans
+
+    counts = spark.createDataFrame([("u", "a", 1.0), ("v", "b", 2.0), ("w", "b", 2.0)], "who string, what string, count double")
+    centres = sparse_kmeans.fit(counts, [1, 5])
+    placed = sparse_kmeans.nearest(counts, centres, [1, 5])
+    assert placed.filter("k = 5").agg(F.sum("sq_distance")).first()[0] == 0
+    assert abs(placed.filter("k = 1").agg(F.sum("sq_distance")).first()[0] - (4 / 9 + 16 / 9 + 2 * (1 / 9 + 4 / 9))) < 1e-9
+    assert sparse_kmeans.fit(counts.limit(0), [3]).count() == 0
+
+
 def test_sweep_reports_each_k(spark):
     rows = plans.user_team_kmeans_sweep(spark, data_dir("sf0.01"), ks=(2, 5)).collect()
     assert [r.k for r in rows] == [2, 5]
@@ -83,6 +114,47 @@ def test_classifiers_score_every_test_comment(spark, scratch):
     assert len(ids) == len(set(ids))
 
 
+def test_bayes_tables_give_what_a_pipeline_gives(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+
+    from courtside.ml import bayes
+
+    docs = plans.labelled_comments(spark, data_dir("sf0.01")).withColumn("y", (F.col("label") == "positive").cast("double")).cache()
+    train, test = docs.filter("comment_id % 3 > 0"), docs.filter("comment_id % 3 = 0")
+    stages = [CountVectorizer(inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="w"),
+              Normalizer(inputCol="w", outputCol="x"), NaiveBayes(featuresCol="x", labelCol="y")]
+    want = {r.comment_id: r.probability[1] for r in Pipeline(stages=stages).fit(train).transform(test).collect()}
+    got = {r.comment_id: r for r in bayes.score(test, bayes.fit(train), ["comment_id"]).collect()}
+    assert got.keys() == want.keys() and len(got) > 50
+    for i, p in want.items():
+        assert abs(got[i].p_positive - p) < 1e-9
+        assert (got[i].predicted == "positive") == (p > 0.5)
+
+
+def test_bayes_reaches_its_accuracy(spark):
+    assert plans.classification_accuracy(spark, data_dir("sf0.1")).first().accuracy >= 0.88
+
+
+def test_swapped_labels_are_doubted(spark, scratch):
+    from courtside.functions.hashing import hash_unit
+    from courtside.plans.comments import comments_table, dictionary
+
+    folder = data_dir("sf0.1")
+    rows = comments_table(spark, folder).filter("label is not null").dropDuplicates(["comment_id"])
+    swapped = hash_unit("swap", "comment_id") < 0.05  # labels made wrong for the test
+    other = F.when(F.col("label") == "positive", "negative").otherwise("positive")
+    changed = rows.withColumn("label", F.when(swapped, other).otherwise(F.col("label")))
+    out = plans.label_doubts(changed, dictionary(spark, folder), 5, f"{scratch}/report").withColumn("swapped", swapped).cache()
+    assert out.count() == rows.count()
+    assert out.filter("(p_label < 0.5 and likely = label) or (p_label > 0.5 and likely <> label) or p_label is null").count() == 0
+    doubted = {r.swapped: r.share for r in out.groupBy("swapped").agg(F.avg((F.col("likely") != F.col("label")).cast("int")).alias("share")).collect()}
+    assert doubted[True] >= 3 * doubted[False] and doubted[False] < 0.22
+    report = spark.read.parquet(f"{scratch}/report")
+    assert report.agg(F.sum("comments")).first()[0] == out.count()
+
+
 def test_saved_model_scores_are_stable(spark, scratch):
     folder = data_dir("sf0.01")
     plans.comment_classifier_bayes(spark, folder, report_path=f"{scratch}/nb")
