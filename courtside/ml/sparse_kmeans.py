@@ -20,20 +20,32 @@ def squares(column: str) -> Column:
     return F.sum(F.col(column) * F.col(column))
 
 
-def nearest(counts: DataFrame, centres: DataFrame, ks: list[int]) -> DataFrame:
-    """For each ``who`` and each of ``ks`` the nearest ``cluster``, ties to the lower number, and ``sq_distance``.
+def lengths_of(centres: DataFrame) -> dict[int, dict[int, float]]:
+    """The squared length of each centre, by k and cluster."""
+    lengths: dict[int, dict[int, float]] = {}
+    for r in centres.groupBy(*CENTRE).agg(squares("value").alias("length")).collect():
+        lengths.setdefault(r.k, {})[r.cluster] = r.length
+    return lengths
+
+
+def nearest(counts: DataFrame, centres: DataFrame, lengths: dict[int, dict[int, float]] | None = None) -> DataFrame:
+    """For each ``who`` and ``k`` the nearest ``cluster``, ties to the lower number, and ``sq_distance``.
 
     A centre that shares nothing with the counts can only win if it is the shortest, so that one
     stands for all of them."""
-    lengths = centres.groupBy(*CENTRE).agg(squares("value").alias("length"))
-    shortest = lengths.groupBy("k").agg(F.min(F.struct("length", "cluster")).alias("shortest"))
-    lengths, shortest = F.broadcast(lengths), F.broadcast(shortest)  # one row per centre, and one per k
+    lengths = lengths_of(centres) if lengths is None else lengths
+
+    def by_k(value) -> Column:
+        return F.create_map(*[column for k, run in lengths.items() for column in (F.lit(k), value(run))])[F.col("k")]
+
+    length = by_k(lambda run: F.array(*[F.lit(run.get(i, 0.0)) for i in range(max(run) + 1)]))
+    shortest = by_k(lambda run: F.struct(*[F.lit(v).alias(n) for v, n in zip(min((v, c) for c, v in run.items()), ("length", "cluster"))]))
     shared = counts.join(centres, "what").groupBy("who", *CENTRE).agg(F.sum(F.col("count") * F.col("value")).alias("shared"))
-    best = shared.join(lengths, CENTRE).groupBy("who", "k").agg(
-        F.min(F.struct((F.col("length") - 2 * F.col("shared")).alias("length"), "cluster")).alias("best")
+    best = shared.groupBy("who", "k").agg(
+        F.min(F.struct((F.get(length, F.col("cluster")) - 2 * F.col("shared")).alias("length"), "cluster")).alias("best")
     )
-    own = counts.groupBy("who").agg(squares("count").alias("own")).withColumn("k", F.explode(F.array(*map(F.lit, ks))))
-    return own.join(shortest, "k").join(best, ["who", "k"], "left").withColumn("best", F.least("best", "shortest")).select(
+    own = counts.groupBy("who").agg(squares("count").alias("own")).withColumn("k", F.explode(F.array(*map(F.lit, lengths))))
+    return own.join(best, ["who", "k"], "left").withColumn("best", F.least("best", shortest)).select(
         "who", "k", F.col("best.cluster").alias("cluster"), F.greatest(F.col("own") + F.col("best.length"), F.lit(0.0)).alias("sq_distance")
     )
 
@@ -61,7 +73,7 @@ def first_centres(counts: DataFrame, ks: list[int], seed: int, rounds: int = 2)
         return chosen.select(F.lit(0).alias("k"), "cluster", "what", F.col("count").alias("value"))
 
     for turn in range(1, rounds + 1):
-        far = materialize(nearest(counts, vectors(), [0]))
+        far = materialize(nearest(counts, vectors()))
         cost = far.agg(F.sum("sq_distance")).first()[0]
         if not cost:
             break
@@ -69,7 +81,7 @@ def first_centres(counts: DataFrame, ks: list[int], seed: int, rounds: int = 2)
         candidates += [r.who for r in far.filter(hash_unit(f"{seed}-{turn}", "who") < chance).select("who").orderBy("who").collect()]
     found = materialize(vectors())
     weights = np.zeros(len(candidates))
-    for r in nearest(counts, found, [0]).groupBy("cluster").count().collect():
+    for r in nearest(counts, found).groupBy("cluster").count().collect():
         weights[r.cluster] = r["count"]
     other = found.select(F.col("cluster").alias("other"), "what", F.col("value").alias("other_value"))
     shared = np.zeros((len(candidates), len(candidates)))
@@ -100,11 +112,14 @@ def fit(counts: DataFrame, ks: list[int], max_iter: int = 20, seed: int = 11, to
     if counts.isEmpty():
         return counts.sparkSession.createDataFrame([], f"k int, cluster int, what {counts.schema['what'].dataType.simpleString()}, value double")
     centres = materialize(first_centres(counts, ks, seed))
+    lengths = lengths_of(centres)
     for _ in range(max_iter):
-        moved = materialize(means(counts, nearest(counts, centres, ks), centres))
-        steps = moved.union(centres.withColumn("value", -F.col("value"))).groupBy(*CENTRE, "what").agg(F.sum("value").alias("step"))
-        furthest = steps.groupBy(*CENTRE).agg(squares("step").alias("moved")).agg(F.max("moved")).first()[0]
+        moved = materialize(means(counts, nearest(counts, centres, lengths), centres))
+        both = moved.withColumn("step", F.col("value")).union(centres.select(*CENTRE, "what", F.lit(0.0), -F.col("value")))
+        changes = both.groupBy(*CENTRE, "what").agg(F.sum("value").alias("value"), F.sum("step").alias("step"))
+        ends = changes.groupBy(*CENTRE).agg(squares("value").alias("length"), squares("step").alias("moved")).collect()
         centres = moved
-        if furthest <= tolerance**2:
+        if max(r.moved for r in ends) <= tolerance**2:
             break
+        lengths = {k: {r.cluster: r.length for r in ends if r.k == k} for k in ks}
     return centres

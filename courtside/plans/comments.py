@@ -9,6 +9,7 @@ from courtside.functions.text import clean_han_text, letter_digit_tokens
 from courtside.operators import sampling
 from courtside.operators import text as ops
 from courtside.operators.bursts import peak_windows
+from courtside.operators.segmentation import find_words, likely_words
 from courtside.session import fresh_path, use_utc
 from courtside.sources.tables import read_table
 
@@ -43,6 +44,21 @@ def segment_comments(spark: SparkSession, folder: str) -> DataFrame:
     return seg.withColumn("n_words", F.size("words"))
 
 
+def segment_comments_likely(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments cut into their most probable words by dictionary weight, where the longest match
+    would take a wrong one."""
+    docs = ops.one_per_id(comments_table(spark, folder), "comment_id", "content")
+    return likely_words(docs, read_table(spark, folder, "word_dict"))
+
+
+def discover_new_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Strings in the comments that behave like words, and whether the dictionary has them."""
+    texts = comments_table(spark, folder).select("content").distinct()
+    known = read_table(spark, folder, "word_dict").select("word").distinct().withColumn("known", F.lit(True))
+    found = find_words(texts, "content").join(known, "word", "left")
+    return found.select("word", "count", "cohesion", "freedom", F.coalesce("known", F.lit(False)).alias("in_dictionary"))
+
+
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     d = dictionary(spark, folder)
     seg = ops.segmented(comments_table(spark, folder), d, stop=True)

@@ -3,12 +3,15 @@ hits that reach the click log late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.times import parse_date
 from courtside.functions.urls import CAMPAIGN_PREFIX, section_name
 from courtside.operators.clickstream import event_day, has_url
 from courtside.operators.sessions import next_values, url_section
+from courtside.operators.visitor_sets import add_visits, rolling_visitors
+from courtside.session import fresh_path, materialize
 from courtside.sources.tables import read_table
 
 
@@ -64,6 +67,38 @@ def late_hits_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def active_visitors_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Distinct visitors per day and over the 7 and 30 days up to it, from one stored visitor set per
+    day. The sets are kept under ``path``, where ``add_visits`` takes late hits and ``visitors_between``
+    counts any other period."""
+    path = path or fresh_path(spark, "tables", "visitor_sets")
+    hits = read_table(spark, folder, "track_log").where(has_url() & (F.length("guid") > 0))
+    visits = hits.select(F.substring("track_time", 1, 10).alias("date"), F.col("guid").alias("visitor"))
+    add_visits(visits.where(parse_date("date").isNotNull()), path)
+    report = rolling_visitors(spark, path, {"daily": 1, "weekly": 7, "monthly": 30})
+    return report.withColumn("stickiness", F.col("daily") / F.col("monthly"))
+
+
+def visitor_activity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor's last day, active days and hits, each scored from 1 to 5 by the share of visitors
+    with a smaller value."""
+    log = read_table(spark, folder, "track_log").where(has_url() & (F.length("guid") > 0))
+    hits = log.select("log_id", "guid", F.substring("track_time", 1, 10).alias("date")).distinct()
+    days = hits.groupBy("guid", "date").agg(F.count(F.lit(1)).alias("n"))
+    visitors = materialize(days.groupBy("guid").agg(
+        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("active_days"), F.sum("n").alias("hits")
+    ))
+    total = visitors.count()
+    scored = visitors
+    for value, score in (("last_date", "recency"), ("active_days", "frequency"), ("hits", "volume")):
+        # Few values differ: even of hits, as many values as n take n * n / 2 hits.
+        sizes = visitors.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+        below = F.sum("n").over(Window.orderBy(value)) - F.col("n")
+        scored = scored.join(sizes.select(value, (F.floor(5 * below / F.lit(total)) + 1).cast("int").alias(score)), value)
+    return scored.select("guid", "last_date", "active_days", "hits", "recency", "frequency", "volume")
+
+
+
 # Reference answers in DuckDB SQL over the same tables, used by the tests.
 CAMPAIGN_ACQUISITION_SQL = """
 WITH h AS (SELECT DISTINCT ON (log_id) * FROM track_log WHERE url <> '' AND guid <> ''),
@@ -94,3 +129,22 @@ SELECT date, count(*) AS hits, count(*) FILTER (WHERE ds > date) AS late_hits,
        coalesce(any_value(missed_visitors), 0) AS missed_visitors, max(ds) AS last_ds
 FROM h LEFT JOIN g USING (date) GROUP BY date
 """
+
+ACTIVE_VISITORS_REPORT_SQL = r"""
+WITH v AS (SELECT DISTINCT substr(track_time, 1, 10) AS date, guid FROM track_log
+           WHERE url <> '' AND guid <> '' AND regexp_full_match(substr(track_time, 1, 10), '\d{4}-\d{2}-\d{2}')
+             AND try_cast(substr(track_time, 1, 10) AS DATE) IS NOT NULL),
+d AS (SELECT DISTINCT date FROM v),
+c AS (SELECT d.date, count(DISTINCT v.guid) FILTER (WHERE v.date = d.date) AS daily,
+             count(DISTINCT v.guid) FILTER (WHERE v.date::DATE > d.date::DATE - 7) AS weekly, count(DISTINCT v.guid) AS monthly
+      FROM d JOIN v ON v.date::DATE BETWEEN d.date::DATE - 29 AND d.date::DATE GROUP BY d.date)
+SELECT date, daily, weekly, monthly, daily / monthly AS stickiness FROM c
+"""
+
+VISITOR_ACTIVITY_SCORES_SQL = """
+WITH h AS (SELECT DISTINCT log_id, guid, substr(track_time, 1, 10) AS date FROM track_log WHERE url <> '' AND guid <> ''),
+v AS (SELECT guid, max(date) AS last_date, count(DISTINCT date) AS active_days, count(*) AS hits FROM h GROUP BY guid),
+r AS (SELECT *, rank() OVER (ORDER BY last_date) - 1 AS a, rank() OVER (ORDER BY active_days) - 1 AS b,
+             rank() OVER (ORDER BY hits) - 1 AS c, count(*) OVER () AS n FROM v)
+SELECT guid, last_date, active_days, hits, 1 + 5 * a // n AS recency, 1 + 5 * b // n AS frequency, 1 + 5 * c // n AS volume FROM r
+"""

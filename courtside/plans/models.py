@@ -42,14 +42,14 @@ def user_team_kmeans(spark: SparkSession, folder: str, k: int = 10, max_iter: in
     counts = materialize(follow_counts(spark, folder))
     base = out_path or fresh_path(spark, "models", "user_team_kmeans")
     sparse_kmeans.fit(counts, [k], max_iter, seed).write.mode("overwrite").parquet(f"{base}/centres")
-    assigned = materialize(_assigned(counts, spark.read.parquet(f"{base}/centres"), k))
+    assigned = materialize(_assigned(counts, spark.read.parquet(f"{base}/centres")))
     export_delimited(assigned, f"{base}/assignment", single_file=True)
     assigned.agg(F.sum("sq_distance").alias("cost")).write.mode("overwrite").parquet(f"{base}/cost")
     return assigned
 
 
-def _assigned(counts: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    return sparse_kmeans.nearest(counts, centres, [k]).select(F.col("who").alias("usercode"), "cluster", "sq_distance")
+def _assigned(counts: DataFrame, centres: DataFrame) -> DataFrame:
+    return sparse_kmeans.nearest(counts, centres).select(F.col("who").alias("usercode"), "cluster", "sq_distance")
 
 
 def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10), holdout: float | None = None,
@@ -60,7 +60,7 @@ def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10)
     counts = materialize(follow_counts(spark, folder).withColumn("held", held))
     centres = sparse_kmeans.fit(counts.filter(~F.col("held")).drop("held"), list(ks), seed=seed)
     users = counts.select("who", "held").distinct()
-    placed = sparse_kmeans.nearest(counts, centres, list(ks)).join(users, "who")
+    placed = sparse_kmeans.nearest(counts, centres).join(users, "who")
     return placed.groupBy("k").agg(
         F.sum(F.when(~F.col("held"), F.col("sq_distance"))).alias("cost"),
         F.sum(F.when(F.col("held"), F.col("sq_distance"))).alias("holdout_cost"),
@@ -73,7 +73,7 @@ def kmeans_assign_fixed(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     first = counts.select("who").distinct().orderBy("who").limit(k)
     numbered = first.select("who", (F.row_number().over(Window.orderBy("who")) - 1).alias("cluster"))  # k rows
     centres = counts.join(F.broadcast(numbered), "who").select(F.lit(k).alias("k"), "cluster", "what", F.col("count").alias("value"))
-    return _assigned(counts, materialize(centres), k)
+    return _assigned(counts, materialize(centres))
 
 
 def cluster_exemplars(spark: SparkSession, folder: str, k: int = 5, n: int = 20) -> DataFrame:

@@ -14,6 +14,7 @@ from courtside.operators.sessions import inactivity_sessions
 from courtside.session import fresh_path, use_utc
 from courtside.sources.tables import read_table
 from courtside.streaming import jobs
+from courtside.streaming.frequent import SUMMARY, frequent_words, summary_writer
 from courtside.streaming.sinks import batch_writer, check_jdbc_target, last_batch, latest_per_key, read_batches
 
 
@@ -110,6 +111,17 @@ def stream_running_word_count(spark: SparkSession, folder: str, checkpoint: str
     return last_batch(read_batches(spark, out, "word STRING, count BIGINT"))
 
 
+def stream_frequent_words(spark: SparkSession, folder: str, share: float = 0.01, error: float = 0.001,
+                          checkpoint: str | None = None, sink: str | None = None, source: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Words that make up ``share`` of the stream so far, from a summary whose size depends on the
+    allowed ``error`` alone. Counts are within ``error`` of the total."""
+    ckpt, out = _paths(spark, "frequent_words", checkpoint, sink)
+    words = jobs.words(_source(spark, folder, "word_messages", jobs.WORD_DDL, source, max_files))
+    jobs.run_to_end(words, out, ckpt, "append", foreach=summary_writer(out, round(2 / error)))
+    return frequent_words(last_batch(read_batches(spark, out, SUMMARY)), share, error)
+
+
 def stream_visit_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes", checkpoint: str | None = None,
                           sink: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Sessions per visitor, split where a visitor pauses for more than ``gap``.

@@ -13,6 +13,8 @@ from tests.conftest import data_dir
     (journeys.campaign_acquisition, journeys.CAMPAIGN_ACQUISITION_SQL),
     (journeys.section_flow, journeys.SECTION_FLOW_SQL),
     (journeys.late_hits_report, journeys.LATE_HITS_REPORT_SQL),
+    (journeys.active_visitors_report, journeys.ACTIVE_VISITORS_REPORT_SQL),
+    (journeys.visitor_activity_scores, journeys.VISITOR_ACTIVITY_SCORES_SQL),
     (comments.comment_burst_rooms, comments.COMMENT_BURST_ROOMS_SQL),
     (users.user_profile, users.USER_PROFILE_SQL),
     (users.team_follow_recency, users.TEAM_FOLLOW_RECENCY_SQL),
@@ -107,3 +109,27 @@ def test_team_clusters_have_the_nearest_centre(spark, scratch):
         assert abs(far[r.cluster] - r.sq_distance) < 1e-6 and min(far.values()) > r.sq_distance - 1e-6
     cost = spark.read.parquet(f"{scratch}/model/cost").first().cost
     assert abs(cost - sum(r.sq_distance for r in got)) < 1e-6
+
+
+def test_late_visits_join_stored_days(spark, scratch):
+    from courtside.operators.visitor_sets import add_visits, rolling_visitors, visitors_between
+
+    def visits(*rows):
+        return spark.createDataFrame(rows, "date string, visitor string")
+
+    add_visits(visits(("2028-01-01", "a"), ("2028-01-01", "b"), ("2028-01-03", "a")), scratch)
+    late = visits(("2028-01-01", "c"), ("2028-01-01", "a"), ("2028-01-02", "b"))
+    add_visits(late, scratch)
+    add_visits(late, scratch)  # as after a failure
+    got = {r.date: (r.one, r.two) for r in rolling_visitors(spark, scratch, {"one": 1, "two": 2}).collect()}
+    assert got == {"2028-01-01": (3, 3), "2028-01-02": (1, 3), "2028-01-03": (1, 2)}
+    assert [visitors_between(spark, scratch, "2028-01-02", last) for last in ("2028-01-01", "2028-01-02", "2028-12-31")] == [0, 1, 2]
+
+
+def test_visitor_sets_span_several_pieces(spark, scratch):
+    from courtside.operators.visitor_sets import add_visits, rolling_visitors
+
+    ids = spark.range(100_000).select(F.col("id").cast("string").alias("visitor"), (F.col("id") % 2).alias("day"))
+    add_visits(ids.select(F.concat(F.lit("2028-01-0"), (F.col("day") + 1).cast("string")).alias("date"), "visitor"), scratch)
+    got = {r.date: (r.one, r.two) for r in rolling_visitors(spark, scratch, {"one": 1, "two": 2}).collect()}
+    assert got == {"2028-01-01": (50_000, 50_000), "2028-01-02": (50_000, 100_000)}

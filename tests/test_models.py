@@ -64,7 +64,7 @@ def test_kmeans_on_few_rows(spark):
 
     counts = spark.createDataFrame([("u", "a", 1.0), ("v", "b", 2.0), ("w", "b", 2.0)], "who string, what string, count double")
     centres = sparse_kmeans.fit(counts, [1, 5])
-    placed = sparse_kmeans.nearest(counts, centres, [1, 5])
+    placed = sparse_kmeans.nearest(counts, centres)
     assert placed.filter("k = 5").agg(F.sum("sq_distance")).first()[0] == 0
     assert abs(placed.filter("k = 1").agg(F.sum("sq_distance")).first()[0] - (4 / 9 + 16 / 9 + 2 * (1 / 9 + 4 / 9))) < 1e-9
     assert sparse_kmeans.fit(counts.limit(0), [3]).count() == 0
