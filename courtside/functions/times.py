@@ -80,7 +80,7 @@ def parse_mixed_time(text) -> Column:
         .when(t.rlike(ms_colon), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss:SSS")))
         .when(t.rlike(DATE_RE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
         # Spark cannot parse day names, so the 'EEE ' part is cut before parsing and then
-        # checked against the parsed date.
+        # checked against the date as written, whatever its zone.
         .when(t.rlike(unix_style), _with_day_name(t))
         .when(t.rlike(r"^\d{13}$"), F.timestamp_millis(t.cast("bigint")))
         .when(t.rlike(r"^\d{10}$"), F.timestamp_seconds(t.cast("bigint")))
@@ -89,7 +89,8 @@ def parse_mixed_time(text) -> Column:
 
 def _with_day_name(t: Column) -> Column:
     ts = F.try_to_timestamp(F.substring(t, 5, 1 << 30), F.lit("MMM dd HH:mm:ss zzz yyyy"))
-    return F.when(F.date_format(ts, "EEE") == F.substring(t, 1, 3), ts)
+    written = F.try_to_timestamp(F.concat(F.substring(t, 5, 6), F.substring(t, -5, 5)), F.lit("MMM dd yyyy"))
+    return F.when(F.date_format(written, "EEE") == F.substring(t, 1, 3), ts)
 
 
 def day_of_week(d) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 POSITIVE = "positive"
+TEXTS_PER_TASK = 50_000
 
 
 def binary_label(label: str = "label"):
@@ -21,6 +22,12 @@ def decode_binary(prediction: str = "prediction"):
     return F.when(F.col(prediction) == 1.0, F.lit(POSITIVE)).otherwise(F.lit("negative"))
 
 
+def word_vector_tasks(docs: DataFrame) -> int:
+    """Tasks that learn word vectors. Each one learns on its own between two rounds, so it needs
+    enough texts to learn from, however many cores there are."""
+    return 1 + docs.count() // TEXTS_PER_TASK
+
+
 def mlp_pipeline(words: str = "words", size: int = 100, layers=(100, 6, 5, 2), seed: int = 1234,
                  max_iter: int = 128, block: int = 512, partitions: int = 1) -> Pipeline:
     """Averaged word vectors, trained in ``partitions`` tasks, into a multilayer perceptron."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -25,11 +26,19 @@ class Factors(NamedTuple):
     def items(self) -> DataFrame:
         return self.item_ids.join(self.model.itemFactors.withColumnRenamed("id", "i"), "i").drop("i")
 
-    def best_items(self, n: int) -> DataFrame:
-        """The ``n`` items with the highest ``score`` for each user."""
-        best = self.model.recommendForAllUsers(n).select("u", F.explode("recommendations").alias("r"))
+    def best_new_items(self, n: int, known: DataFrame) -> DataFrame:
+        """The ``n`` items with the highest ``score`` for each user, less the pairs in ``known``. Users
+        are taken by how many items they know, so that each gets at most twice as many candidates as it needs."""
+        user, item = self.user_ids.columns[0], self.item_ids.columns[0]
+        degrees = known.groupBy(user).agg(F.ceil(F.log2(F.count("*"))).alias("degree")).join(self.user_ids, user)
+        degrees = materialize(degrees.select("u", "degree"))
+        found = []
+        for r in degrees.select("degree").distinct().orderBy("degree").collect():  # a few dozen at most
+            users = degrees.filter(F.col("degree") == r.degree).select("u")
+            found.append(self.model.recommendForUserSubset(users, n + 2**r.degree))
+        best = reduce(DataFrame.union, found).select("u", F.explode("recommendations").alias("r"))
         scored = best.select("u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
-        return scored.join(self.user_ids, "u").join(self.item_ids, "i").drop("u", "i")
+        return scored.join(self.user_ids, "u").join(self.item_ids, "i").drop("u", "i").join(known, [user, item], "left_anti")
 
 
 def fit_factors(counts: DataFrame, user: str, item: str, count: str, rank: int, iters: int, reg: float) -> Factors:

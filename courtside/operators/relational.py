@@ -1,146 +1,16 @@
-"""General table operators used across the jobs: filters, joins with defaults, grouped
-totals and means, word counts, ordered limits and per-group top-n.
-
-Each is one or two built-in DataFrame calls; they exist to fix the semantics the jobs
-rely on (defaults for misses, divisions as doubles, explicit tie-breaks)."""
+"""Numbering and running values in a global order, without a window over a heavy key."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
 
-def derive_columns(df: DataFrame, **exprs) -> DataFrame:
-    """Adds or replaces columns given as Columns or SQL expression strings."""
-    return df.withColumns({k: (F.expr(v) if isinstance(v, str) else v) for k, v in exprs.items()})
-
-
-def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
-    """Rows with lo <= col <= hi; a missing bound is open."""
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) <= F.lit(hi))
-    return df.where(cond)
-
-
-def filter_in(df: DataFrame, col: str, values) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_like(df: DataFrame, col: str, pattern: str, negate: bool = False) -> DataFrame:
-    """SQL LIKE match, or its negation (a null never passes either way)."""
-    cond = F.col(col).like(pattern)
-    return df.where(~cond if negate else cond)
-
-
-def filter_well_formed(df: DataFrame, col: str, sep: str, min_fields: int, max_fields: int | None = None) -> DataFrame:
-    """Drops blank lines and lines whose field count (trailing separators removed) is out of range."""
-    from courtside.sources.files import _regex_literal
-
-    sep_re = _regex_literal(sep)
-    stripped = F.regexp_replace(F.col(col), f"({sep_re})+$", "")
-    n = F.size(F.split(stripped, sep_re, -1))
-    cond = ~F.col(col).rlike(r"^\s*$") & (n >= min_fields)
-    if max_fields is not None:
-        cond = cond & (n <= max_fields)
-    return df.where(cond)
-
-
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Equi-join; repeated keys multiply, null keys never match."""
-    return left.join(right, on, "inner")
-
-
-def left_join(left: DataFrame, right: DataFrame, on, defaults: dict | None = None) -> DataFrame:
-    """Left outer equi-join; right-side columns of unmatched rows take ``defaults``."""
-    joined = left.join(right, on, "left")
-    for col, value in (defaults or {}).items():
-        joined = joined.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-    return joined
-
-
-def table_totals(df: DataFrame, col: str, initial=0) -> DataFrame:
-    """Row count, sum, and the sum from ``initial`` (added exactly once, so partitioning
-    cannot change it)."""
-    return df.agg(F.count(F.lit(1)).alias("count"), F.sum(col).alias("sum")).withColumn(
-        "sum_from_initial", F.lit(initial) + F.coalesce(F.col("sum"), F.lit(0))
-    )
-
-
-def sum_by_key(df: DataFrame, keys, col: str) -> DataFrame:
-    return df.groupBy(keys).agg(F.sum(col).alias("sum"))
-
-
-def mean_by_key(df: DataFrame, keys, col: str) -> DataFrame:
-    """Mean as a double, and the truncated integer mean (sum div count) of integer values."""
-    return df.groupBy(keys).agg(
-        F.avg(col).alias("mean"),
-        F.expr(f"sum({col}) div count({col})").alias("mean_trunc"),
-    )
-
-
-def collect_by_key(df: DataFrame, keys, col: str) -> DataFrame:
-    """All values of each key, sorted, repeats kept."""
-    return df.groupBy(keys).agg(F.sort_array(F.collect_list(col)).alias("values"))
-
-
-def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
-    """Case-sensitive counts of the non-empty pieces of ``col`` split on ``sep``."""
-    from courtside.sources.files import _regex_literal
-
-    words = F.filter(F.split(F.col(col), _regex_literal(sep), -1), lambda w: F.length(w) > 0)
-    return df.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-
-def distinct_rows(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def sort_rows(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)
-
-
-def first_n(df: DataFrame, order, n: int) -> DataFrame:
-    """First n rows in an explicit order (a take-ordered plan: n rows per task at most)."""
-    return df.orderBy(*order).limit(n)
-
-
-def top_k(df: DataFrame, col: str, k: int, tiebreak) -> DataFrame:
-    """The k largest rows by ``col``, ties broken by ``tiebreak`` columns ascending."""
-    return df.orderBy(F.col(col).desc(), *[F.col(t).asc() for t in tiebreak]).limit(k)
-
-
-def top_n_per_group(df: DataFrame, keys, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """Best n rows of each group; ``row_number() <= n`` becomes a per-task group limit
-    before the shuffle, so no group ships more than n rows per task."""
-    w = Window.partitionBy(*([keys] if isinstance(keys, str) else keys)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenation by column name, duplicates kept."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def sql_with_functions(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
-    """Runs SQL over DataFrames referenced as ``{name}``, with the url functions
-    ``sale_name(url)`` and ``topic_name(url)`` callable by name, in GROUP BY too."""
-    from courtside.functions.urls import register_url_functions
-
-    register_url_functions(spark)
-    return spark.sql(query, **views)
-
-
-def lookup_join(fact: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of a large table whose key is in a small keyed table (a left-semi join).
-
-    Adaptive execution broadcasts the key table if its measured size is small and keeps a
-    shuffle join (with skew splitting) when it is large."""
-    return fact.join(keys, on, "left_semi")
+# Rows that one task sums up at a time.
+BLOCK = 1_000_000
 
 
 def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:
@@ -149,8 +19,6 @@ def consecutive_ids(df: DataFrame, col: str, id_col: str = "id") -> DataFrame:
     partition (``monotonically_increasing_id``); the result is checkpointed so the numbers
     are fixed; each partition's offset is the running sum of the partition sizes before
     it, computed on the small one-row-per-partition count table and broadcast back."""
-    from courtside.session import materialize
-
     tagged = materialize(
         df.select(col).distinct().select(
             col, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
@@ -169,8 +37,6 @@ def ordered_index(df: DataFrame, order: list, idx: str = "_idx") -> DataFrame:
     so even one heavy key is spread over many tasks; each task's rows are numbered
     locally and shifted by the sizes of the partitions before it. The numbered rows are
     checkpointed, so the numbers are fixed for every later use."""
-    from courtside.session import materialize
-
     tagged = materialize(
         df.orderBy(*order).select(
             *df.columns, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
@@ -201,3 +67,18 @@ def value_changes(df: DataFrame, keys: list[str], order: list[str], value: str)
     )
     rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(changed, keys, "left").fillna(0, ["changes"])
+
+
+def running_sums(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+    """The sum of ``value`` over the rows of ``key`` up to and including each row in ``order``.
+
+    All rows are summed up in one global order, block by block, and each key's sum before its first row
+    is taken off again. So a key with a large share of the rows is spread over many tasks."""
+    rows = ordered_index(df, [key, *order]).withColumn("_block", F.floor(F.col("_idx") / BLOCK))
+    blocks = rows.groupBy("_block").agg(F.sum(value).alias("_in_block"))
+    before = F.sum("_in_block").over(Window.orderBy("_block")) - F.col("_in_block")  # one row per million
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy("_idx"))
+    summed = rows.withColumn("_within", within).join(F.broadcast(blocks.select("_block", before.alias("_before"))), "_block")
+    summed = materialize(summed.select(*df.columns, "_idx", (F.col("_before") + F.col("_within")).alias("_sum")))
+    starts = summed.groupBy(key).agg(F.min_by(F.col("_sum") - F.col(value), "_idx").alias("_start"))
+    return summed.join(starts, key).select(*df.columns, (F.col("_sum") - F.col("_start")).alias(out))

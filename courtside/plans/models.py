@@ -125,7 +125,7 @@ def _reported(spark: SparkSession, pred: DataFrame, report: str) -> DataFrame:
 def _train_and_score(spark, folder, pipeline, name, report_path):
     data = materialize(labelled_comments(spark, folder))
     train, test = _split(data)
-    model = classify.fit_text_model(pipeline, train)
+    model = classify.fit_text_model(pipeline(partitions=classify.word_vector_tasks(train)), train)
     model.write().overwrite().save(model_path(spark, name, folder))
     return _reported(spark, classify.score_text(model, test, ["comment_id", "label"]), report_path or fresh_path(spark, "reports", name))
 
@@ -141,11 +141,11 @@ def comment_classifier_bayes(spark: SparkSession, folder: str, report_path: str
 
 
 def comment_classifier_mlp(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    return _train_and_score(spark, folder, classify.mlp_pipeline(partitions=spark.sparkContext.defaultParallelism), "comment_mlp", report_path)
+    return _train_and_score(spark, folder, classify.mlp_pipeline, "comment_mlp", report_path)
 
 
 def comment_classifier_forest(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    return _train_and_score(spark, folder, classify.forest_pipeline(partitions=spark.sparkContext.defaultParallelism), "comment_forest", report_path)
+    return _train_and_score(spark, folder, classify.forest_pipeline, "comment_forest", report_path)
 
 
 def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +219,7 @@ def _word_vectors(spark: SparkSession, folder: str, size: int, seed: int = 1234)
     d = dictionary(spark, folder)
     docs = materialize(text_ops.segmented(comments_table(spark, folder), d, stop=True))
     model = Word2Vec(inputCol="words", outputCol="_v", vectorSize=size, minCount=1, seed=seed,
-                     numPartitions=spark.sparkContext.defaultParallelism, maxIter=2).fit(docs)
+                     numPartitions=classify.word_vector_tasks(docs), maxIter=2).fit(docs)
     return model.transform(docs)
 
 
@@ -249,15 +249,17 @@ def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_vectors_forest(spark: SparkSession, folder: str, trees: int = 5, report_path: str | None = None) -> DataFrame:
-    """Random forest on embedding slots; test rows are hash_unit('1234', vec_id) >= 0.7.
+    """Random forest on embedding slots; test rows are hash_unit('1234', vec_id) >= 0.7. A test row
+    without a vector gets the most frequent label.
     The trees' description, accuracy and test error are written to a report."""
-    emb = _embeddings(spark, folder).where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
-    emb = emb.withColumn("_x", vectors.as_vector("embedding"))
+    emb = _embeddings(spark, folder).withColumn("_label_text", F.col("label").cast("string"))
     test = hash_unit(TEST_SEED, "vec_id") >= F.lit(0.7)
-    model = classify.forest_on_vectors(emb.where(~test), "_x", "label", trees)
-    pred = model.transform(emb.where(test).withColumn("_label_text", F.col("label").cast("string"))).select(
-        "vec_id", "label", F.col("_predicted_text").cast("int").alias("predicted")
-    )
+    known = emb.where(F.col("embedding").isNotNull()).withColumn("_x", vectors.as_vector("embedding"))
+    model = classify.forest_on_vectors(known.where(~test & F.col("label").isNotNull()), "_x", "label", trees)
+    usual = model.stages[0].labels[0]
+    pred = model.transform(known.where(test)).select("vec_id", "label", "_predicted_text").unionByName(
+        emb.where(test & F.col("embedding").isNull()).select("vec_id", "label", F.lit(usual).alias("_predicted_text"))
+    ).select("vec_id", "label", F.col("_predicted_text").cast("int").alias("predicted"))
     report = report_path or fresh_path(spark, "reports", "vector_forest")
     spark.createDataFrame([(model.stages[1].toDebugString,)], "trees STRING").write.mode("overwrite").parquet(
         f"{report}/trees"
@@ -282,12 +284,22 @@ def slice_vector_slots(spark: SparkSession, folder: str, indices=(1, 2)) -> Data
 
 def embedding_libsvm_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Labelled vectors written as LIBSVM text and read back with the known length.
-    LIBSVM has no null, so rows without a label or a vector are not written."""
-    emb = _embeddings(spark, folder).where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
+
+    LIBSVM has no null: a missing label is written as NaN, and a missing vector by a 1 in a slot
+    after the last one. Both are turned back on reading."""
+    emb = _embeddings(spark, folder)
     size = emb.select(F.max(F.size("embedding"))).first()[0] or 0
+    absent = F.concat(F.array_repeat(F.lit(0.0), size), F.array(F.lit(1.0)))
+    rows = emb.select(
+        F.coalesce(F.col("label").cast("double"), F.lit(float("nan"))).alias("label"),
+        F.coalesce(F.col("embedding").cast("array<double>"), absent).alias("embedding"),
+    )
     path = path or fresh_path(spark, "exports", "embeddings_libsvm")
-    export_lines(to_libsvm_lines(emb, "label", "embedding"), path)
-    return scan_libsvm(spark, path, size)
+    export_lines(to_libsvm_lines(rows, "label", "embedding"), path)
+    return scan_libsvm(spark, path, size + 1).select(
+        F.when(~F.isnan("label"), F.col("label")).alias("label"),
+        F.when(F.get("features", F.lit(size)) == 0, F.slice("features", 1, size)).alias("features"),
+    )
 
 
 # Reference answers in DuckDB SQL over the same tables, used by the tests.
@@ -307,7 +319,6 @@ FROM embeddings
 
 EMBEDDING_LIBSVM_ROUND_TRIP_SQL = """
 SELECT label::DOUBLE AS label, CAST(embedding AS DOUBLE[]) AS features FROM embeddings
-WHERE embedding IS NOT NULL AND label IS NOT NULL
 """
 
 _MATRIX = """

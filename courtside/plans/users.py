@@ -88,9 +88,7 @@ def team_recommendations(spark: SparkSession, folder: str, n: int = 5, out_path:
     """For each user the ``n`` best teams that they do not follow yet, by the product of taste
     vectors. The vectors are saved under ``out_path``, a new folder."""
     counts, factors = _taste_vectors(_follows(spark, folder), out_path or fresh_path(spark, "models", "team_recommendations"))
-    # With as many more as any user follows, n are left for everyone.
-    followed = counts.groupBy("usercode").count().agg(F.max("count")).first()[0] or 0
-    new = factors.best_items(n + followed).join(counts, ["usercode", "team"], "left_anti")
+    new = factors.best_new_items(n, counts.select("usercode", "team"))
     best = Window.partitionBy("usercode").orderBy(F.col("score").desc(), F.col("team"))
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("usercode", "rank", "team", "score")
 

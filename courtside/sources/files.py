@@ -97,9 +97,3 @@ def export_lines(lines: DataFrame, path: str, single_file: bool = False) -> None
     """Writes a one-string-column DataFrame as text lines in its current order."""
     out = lines.coalesce(1) if single_file else lines
     out.write.mode("overwrite").text(path)
-
-
-def generate_table(spark: SparkSession, start: int, end: int, **exprs) -> DataFrame:
-    """Rows ``id`` in [start, end) with derived columns given as SQL expressions."""
-    df = spark.range(start, end)
-    return df.select("id", *[F.expr(e).alias(n) for n, e in exprs.items()]) if exprs else df

@@ -6,10 +6,11 @@ Replayed messages are dropped by their offset."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.messages import message_words, order_fields, visit_fields
+from courtside.operators.relational import running_sums
 from courtside.streaming.sinks import batch_writer
 
 ORDER_DDL = "msg_offset BIGINT, broker_partition INT, msg_key STRING, value STRING, arrival_ts TIMESTAMP"
@@ -128,22 +129,10 @@ def seeded_area_totals(orders: DataFrame, openings: DataFrame) -> DataFrame:
     """One row per order: the running total of its area key in order of arrival, started from
     the opening amount of that key (0 if none). Takes the stored rows of ``area_orders``.
 
-    Totals run within an hour of arrival and start from the sums of the hours before it, so a
-    busy area's day is spread over many tasks."""
-    hour = F.date_trunc("hour", "arrival_ts")
-    sums = orders.groupBy("area_key", hour.alias("hour")).agg(F.sum("amount").alias("in_hour"))
-    earlier = Window.partitionBy("area_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.join(openings, "area_key", "left").select(
-        "area_key", "hour",
-        (F.coalesce("opening_amount", F.lit(0)) + F.coalesce(F.sum("in_hour").over(earlier), F.lit(0))).alias("start"),
-    )
-    so_far = Window.partitionBy("area_key", "hour").orderBy("arrival_ts", "msg_offset").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        orders.withColumn("hour", hour)
-        .withColumn("so_far", F.sum("amount").over(so_far))
-        .join(starts, ["area_key", "hour"])
-        .select("msg_offset", "area_key", "amount", (F.col("start") + F.col("so_far")).cast("bigint").alias("running_total"))
-    )
+    Totals run in one global order of all orders, so a busy area's day is spread over many tasks."""
+    totals = running_sums(orders, "area_key", ["arrival_ts", "msg_offset"], "amount", "so_far")
+    total = F.col("so_far") + F.coalesce("opening_amount", F.lit(0))
+    return totals.join(openings, "area_key", "left").select("msg_offset", "area_key", "amount", total.cast("bigint").alias("running_total"))
 
 
 def valid_visit_stream(stream: DataFrame) -> DataFrame:

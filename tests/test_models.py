@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.functions.hashing import hash_unit
 from courtside.plans import models as plans
 from courtside.plans import preferences
 from tests.compare import assert_same, duckdb_rows
@@ -138,7 +139,6 @@ def test_bayes_reaches_its_accuracy(spark):
 
 
 def test_swapped_labels_are_doubted(spark, scratch):
-    from courtside.functions.hashing import hash_unit
     from courtside.plans.comments import comments_table, dictionary
 
     folder = data_dir("sf0.1")
@@ -179,6 +179,10 @@ def test_vector_forest_decodes_labels(spark, scratch):
     rows = plans.classify_vectors_forest(spark, data_dir("sf0.01"), report_path=f"{scratch}/rf").collect()
     labels = {r.label for r in rows}
     assert rows and {r.predicted for r in rows} <= set(range(10)) and labels <= set(range(10))
+    odd = plans.classify_vectors_forest(spark, data_dir("odd"), report_path=f"{scratch}/odd").collect()
+    test_rows = spark.read.parquet(f"{data_dir('odd')}/embeddings.parquet").filter(hash_unit("1234", "vec_id") >= 0.7)
+    assert sorted(r.vec_id for r in odd) == sorted(r.vec_id for r in test_rows.select("vec_id").collect())
+    assert None in {r.label for r in odd} and None not in {r.predicted for r in odd}
     assert "Tree" in spark.read.parquet(f"{scratch}/rf/trees").first().trees
 
 

@@ -1,69 +1,10 @@
-from courtside.operators import relational as r
-
-
-def test_totals_add_the_initial_value_once(spark):
-    df = spark.range(1, 6).repartition(2).withColumnRenamed("id", "x")
-    t = r.table_totals(df, "x", initial=10).first()
-    assert (t["count"], t["sum"], t["sum_from_initial"]) == (5, 15, 25)
-    assert [x.x for x in r.top_k(df, "x", 3, ["x"]).collect()] == [5, 4, 3]
-
-
-def test_mean_by_key_real_and_truncated(spark):
-    df = spark.createDataFrame([(7, 8), (7, 11), (9, 6), (30, 41)], "k int, v int")
-    got = {x.k: (x.mean, x.mean_trunc) for x in r.mean_by_key(df, "k", "v").collect()}
-    assert got == {7: (9.5, 9), 9: (6.0, 6), 30: (41.0, 41)}
-
-
-def test_word_count_is_case_sensitive_and_skips_empty_pieces(spark):
-    df = spark.createDataFrame([("late goal  late",), (" winner",), ("Goal by the late sub",)], "line string")
-    got = {x.word: x["count"] for x in r.word_count(df, "line").collect()}
-    assert got == {"late": 3, "goal": 1, "winner": 1, "Goal": 1, "by": 1, "the": 1, "sub": 1}
-
-
-def test_joins_with_defaults_and_sums(spark):
-    a = spark.createDataFrame([("north", 1), ("south", 2), ("south", 3), ("west", 4), (None, 5)], "k string, a int")
-    b = spark.createDataFrame([("north", 10), ("south", 20), (None, 30)], "k string, b int")
-    assert r.inner_join(a, b, "k").count() == 3
-    left = r.left_join(a, b, "k", defaults={"b": 0}).collect()
-    assert len(left) == 5 and {x.b for x in left if x.k == "west"} == {0} and {x.b for x in left if x.k is None} == {0}
-    sums = {x.k: x["sum"] for x in r.sum_by_key(a, "k", "a").collect()}
-    assert sums == {"north": 1, "south": 5, "west": 4, None: 5}
-    assert {x.k: x["values"] for x in r.collect_by_key(a, "k", "a").collect()}["south"] == [2, 3]
-
+import random
+from itertools import accumulate
 
-def test_filters(spark):
-    df = spark.range(0, 20).withColumnRenamed("id", "id")
-    assert [x.id for x in r.filter_range(df, "id", 10, 15).orderBy("id").collect()] == list(range(10, 16))
-    # Lines made up for the test: trailing separator, short, blank, long and a header.
-    lines = spark.createDataFrame([("a,b,c,",), ("a,b",), ("  ",), ("a,b,c,d",), ("id,x,y,z",)], "v string")
-    assert r.filter_well_formed(lines, "v", ",", 3, 3).count() == 1
-    assert r.filter_like(lines, "v", "id,%", negate=True).count() == 4
-
-
-def test_top_n_per_group_breaks_ties(spark):
-    df = spark.createDataFrame([("a", "x", 90), ("a", "y", 90), ("a", "z", 80), ("b", "w", 70), ("b", None, 70)],
-                               "cls string, name string, score int")
-    from pyspark.sql import functions as F
-
-    got = r.top_n_per_group(df, "cls", [F.col("score").desc(), F.col("name").asc_nulls_last()], 1).collect()
-    assert sorted((x.cls, x.name) for x in got) == [("a", "x"), ("b", "w")]
-
-
-def test_union_keeps_duplicates_and_sql_functions(spark):
-    a = spark.createDataFrame([(1, "u")], "id int, url string")
-    b = spark.createDataFrame([("/sale/AbC/x/sale/d", 1)], "url string, id int")
-    u = r.union_all(a, b, b)
-    assert u.count() == 3
-    got = r.sql_with_functions(
-        spark, "SELECT sale_name(url) AS name, count(1) AS n FROM {t} GROUP BY sale_name(url)", t=u
-    ).collect()
-    assert sorted((x.name or "", x.n) for x in got) == [("", 1), ("abc", 2)]
+from courtside.operators import relational as r
 
 
-def test_lookup_join_and_catalog_partition(spark, scratch):
-    fact = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "k string, v int")
-    keys = spark.createDataFrame([("a",), ("z",)], "k string")
-    assert sorted(x.v for x in r.lookup_join(fact, keys, "k").collect()) == [1, 3]
+def test_catalog_partition(spark, scratch):
     from courtside.sources.tables import scan_table
 
     spark.createDataFrame([(1, "d1"), (2, "d2")], "v int, ds string").write.partitionBy("ds").saveAsTable(
@@ -89,8 +30,6 @@ def test_consecutive_ids_are_dense_and_unique(spark):
 
 
 def test_value_changes_with_one_heavy_key(spark):
-    import random
-
     rnd = random.Random(7)
     rows = [("hot", f"t{i:05d}", rnd.choice(["1", "0", None])) for i in range(3000)]
     rows += [("cold", f"t{i:05d}", v) for i, v in enumerate(["1", "1", "0", None, None, "0"])]
@@ -109,3 +48,16 @@ def test_value_changes_with_one_heavy_key(spark):
 
 def r_changes(df):
     return r.value_changes(df, ["k"], ["t"], "v")
+
+
+def test_running_sums_of_a_heavy_key_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(r, "BLOCK", 70)
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), i, rng.randint(-5, 9)) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, at int, v int").repartition(7)
+    got = {x.at: x.total for x in r.running_sums(df, "k", ["at"], "v", "total").collect()}
+    want = {}
+    for key in ("hot", "a", "b"):
+        mine = [(at, v) for k, at, v in rows if k == key]
+        want |= dict(zip((at for at, _ in mine), accumulate(v for _, v in mine)))
+    assert got == want

@@ -25,7 +25,7 @@ def test_csv_json_and_parquet_readers(spark, scratch):
         fh.write('{"name":"a","age":"30"}\n{"name":"b"}\n')
     people = files.scan_json(spark, f"{scratch}/p.json", "name STRING, age STRING").collect()
     assert [tuple(x) for x in people] == [("a", "30"), ("b", None)]
-    files.generate_table(spark, 0, 5, sq="id * id").write.parquet(f"{scratch}/t")
+    spark.range(5).selectExpr("id * id AS sq").write.parquet(f"{scratch}/t")
     assert sorted(x.sq for x in files.scan_parquet(spark, f"{scratch}/t").collect()) == [0, 1, 4, 9, 16]
 
 
