@@ -14,6 +14,8 @@ from courtside.session import materialize
 from courtside.functions.times import parse_date, parse_datetime, week_monday, week_of_year
 from courtside.functions.urls import CAMPAIGN_PREFIX, TOPIC_PREFIX, section_name
 
+VISITOR_PARTS = 8
+
 
 def has_url(url: str = "url"):
     return F.col(url).isNotNull() & (F.length(url) > 0)
@@ -221,3 +223,15 @@ def session_entry_pages(track_log: DataFrame) -> DataFrame:
         .agg(F.min_by("url", F.struct("track_time", "log_id")).alias("entry_url"))
     )
     return first.groupBy("date", "entry_url").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def with_part(log: DataFrame) -> DataFrame:
+    """Deals every visitor's hits into parts, as a crawler's would not fit one bucket."""
+    return log.withColumn("part", F.pmod(F.xxhash64("log_id"), F.lit(VISITOR_PARTS)).cast("int"))
+
+
+def hits_of(log: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Every hit of the given visitors (``guid``). A log stored in buckets of ``guid`` and ``part`` stays
+    where it is; only the visitors are moved to it, once for each part."""
+    every = visitors.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))))
+    return log.join(every, ["guid", "part"], "left_semi").select("log_id", "guid", "session_id", "track_time", "url")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.messages import track_line_fields
 from courtside.functions.times import parse_date
-from courtside.functions.urls import first_match, register_url_functions
+from courtside.functions.urls import TOPIC_PREFIX, first_match, register_url_functions
 from courtside.operators import clickstream as ops
 from courtside.session import fresh_path, shared_path, use_utc
+from courtside.sources.bucketed import write_bucketed
 from courtside.sources.files import scan_numbered_lines
 from courtside.sources.partitioned import DAILY_VISIT_DDL, ensure_table, overwrite_partitions
 from courtside.sources.sql_scripts import packaged_script, run_sql_script
@@ -199,6 +201,19 @@ def campaign_visitor_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return ops.campaign_visitor_journeys(_track_log(spark, folder))
 
 
+def topic_visitor_journeys(spark: SparkSession, folder: str, table: str | None = None, buckets: int = 16) -> DataFrame:
+    """Every hit of the visitors who ever opened a topic page, from a log stored in buckets by visitor.
+
+    ``table`` names that stored log; without it the log is stored anew. Any number of such lookups can
+    then use it without shuffling it again."""
+    if table is None:
+        table = f"track_log_by_guid_{uuid.uuid4().hex[:12]}"
+        log = _track_log(spark, folder).select("log_id", "guid", "session_id", "track_time", "url")
+        write_bucketed(ops.with_part(log), table, ["guid", "part"], buckets, shared_path(spark, "tables", table))
+    log = spark.table(table)
+    return ops.hits_of(log, log.where(F.col("url").rlike(f"{TOPIC_PREFIX}/[A-Za-z0-9]+") & (F.length("guid") > 0)).select("guid"))
+
+
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
     return ops.session_durations(_track_log(spark, folder))
 
@@ -341,6 +356,8 @@ WHERE guid IN (SELECT guid FROM track_log
                WHERE regexp_matches(url, 'sale/[A-Za-z0-9]+') AND length(guid) > 0)
 """
 
+TOPIC_VISITOR_JOURNEYS_SQL = CAMPAIGN_VISITOR_JOURNEYS_SQL.replace("sale/", "zhuanti/")
+
 SESSION_DURATIONS_SQL = """
 WITH h AS (
   SELECT session_id, guid, strptime(track_time, '%Y-%m-%d %H:%M:%S') AS ts FROM track_log

@@ -15,6 +15,7 @@ from courtside.session import fresh_path, use_utc
 from courtside.sources.tables import read_table
 from courtside.streaming import jobs
 from courtside.streaming.frequent import SUMMARY, frequent_words, summary_writer
+from courtside.streaming.live_totals import TOTALS, live_area_totals, timer_state
 from courtside.streaming.sinks import batch_writer, check_jdbc_target, last_batch, latest_per_key, read_batches
 
 
@@ -64,6 +65,19 @@ def stream_seeded_area_totals(spark: SparkSession, folder: str, checkpoint: str
     return jobs.seeded_area_totals(stored, read_table(spark, folder, "area_openings"))
 
 
+def stream_live_area_totals(spark: SparkSession, folder: str, delay: str = "7 days", checkpoint: str | None = None,
+                            sink: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per order message, the running total of its day and area, written with the micro-batch that
+    brings the message. Orders that come longer than ``delay`` after their own time are left out, and so the
+    state of past days can go."""
+    ckpt, out = _paths(spark, "live_area_totals", checkpoint, sink)
+    orders = jobs.valid_order_stream(_source(spark, folder, "order_messages", jobs.ORDER_DDL, source, max_files), event_delay=delay)
+    keyed = orders.withColumn("area_key", F.concat_ws("_", "date", F.col("area_id").cast("string")))
+    with timer_state(spark):
+        jobs.run_to_end(live_area_totals(keyed, read_table(spark, folder, "area_openings")), out, ckpt, "append")
+    return read_batches(spark, out, TOTALS).drop("batch_id")
+
+
 def stream_area_sales_alerts(spark: SparkSession, folder: str, threshold: int = 1000, checkpoint: str | None = None,
                              sink: str | None = None, source: str | None = None,
                              max_files: int | None = None) -> DataFrame:

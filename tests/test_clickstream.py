@@ -14,6 +14,7 @@ CASES = [
     ("campaign_traffic", plans.CAMPAIGN_TRAFFIC_SQL),
     ("topic_traffic", plans.TOPIC_TRAFFIC_SQL),
     ("campaign_visitor_journeys", plans.CAMPAIGN_VISITOR_JOURNEYS_SQL),
+    ("topic_visitor_journeys", plans.TOPIC_VISITOR_JOURNEYS_SQL),
     ("session_durations", plans.SESSION_DURATIONS_SQL),
     ("weekly_visit_report", plans.WEEKLY_VISIT_REPORT_SQL),
     ("url_pattern_tags", plans.URL_PATTERN_TAGS_SQL),
@@ -104,3 +105,11 @@ def test_report_reads_only_its_partition_of_a_partitioned_log(spark, scratch):
 def test_all_days_report_equals_backfill(spark):
     folder = data_dir("sf0.01")
     assert_same(plans.daily_visit_all_days(spark, folder), folder, plans.DAILY_VISIT_BACKFILL_SQL)
+
+
+def test_lookups_do_not_move_a_bucketed_log(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many visitors
+    plan = plans.topic_visitor_journeys(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    log_side = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+    assert "Exchange" not in log_side and "Exchange" in plan

@@ -56,6 +56,7 @@ def test_mixed_time_layouts(spark):
         "2028-02-29": dt.datetime(2028, 2, 29),
         "Tue Feb 29 10:11:12 UTC 2028": dt.datetime(2028, 2, 29, 10, 11, 12),
         "Wed Feb 29 10:11:12 UTC 2028": None,
+        "Thu Jan 06 20:00:00 PST 2028": dt.datetime(2028, 1, 7, 4),
         "1830247872000": dt.datetime.fromtimestamp(1830247872, dt.timezone.utc).replace(tzinfo=None),
         "1830247872": dt.datetime.fromtimestamp(1830247872, dt.timezone.utc).replace(tzinfo=None),
         "2028/02/29 10:11:12": None,

@@ -37,6 +37,7 @@ def _split_by_arrival(spark, folder, table, target, parts):
     ("stream_seeded_area_totals", "order_messages", plans.STREAM_SEEDED_AREA_TOTALS_SQL),
     ("stream_daily_uv", "visit_messages", plans.STREAM_DAILY_UV_SQL),
     ("stream_running_word_count", "word_messages", plans.STREAM_RUNNING_WORD_COUNT_SQL),
+    ("stream_live_area_totals", "order_messages", plans.STREAM_SEEDED_AREA_TOTALS_SQL),
     ("stream_batch_word_count", "word_messages", plans.STREAM_BATCH_WORD_COUNT_SQL),
     ("stream_sales_to_database", "order_messages", plans.STREAM_SALES_TO_DATABASE_SQL),
 ])
