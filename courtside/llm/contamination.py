@@ -116,13 +116,37 @@ def window_keys(found: np.ndarray, texts: np.ndarray, sizes: list[int], table: n
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def with_word_counts(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``text`` and ``words``, the number of words in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.bincount(words_of(texts_of(batch)).texts, minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts)], ["item_id", "text", "words"])
+
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    rows = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(count, f"item_id {kind}, text binary, words long")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it holds at least the share ``containment``.
 
     Takes ``doc_id`` and ``text``, ``item_id`` and ``text``; ignores other columns. Returns
     ``doc_id``, ``item_id`` and ``containment``: the share of the item's distinct shingles of
-    ``shingle_words`` words that occur in the document. Items and documents with fewer words have
-    no shingle and match nothing, as do null and empty texts. Repeated rows give one pair."""
+    ``shingle_words`` words that occur in the document. An item with fewer words is one shingle and
+    must occur whole; documents are read once more for each such length. Null and empty texts match
+    nothing. Repeated rows give one pair."""
+    items = stored(with_word_counts(benchmark), "benchmark-items")
+    short = items.filter(F.col("words").between(1, shingle_words - 1)).select("words").distinct().collect()
+    found = search_items(docs, items.filter(F.col("words") >= shingle_words), shingle_words, containment)
+    for r in short:
+        found = found.union(search_items(docs, items.filter(F.col("words") == r.words), r.words, containment))
+    return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")) if short else found
+
+
+def search_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int, containment: float) -> DataFrame:
+    """The pairs of ``contaminated`` for items with at least ``shingle_words`` words."""
     items = stored(item_signatures(benchmark, shingle_words), "benchmark-signatures")
     context = docs.sparkSession.sparkContext
     key_table, shingle_table = (context.broadcast(bit_table(items, c)) for c in ("keys", "shingles"))

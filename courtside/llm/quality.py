@@ -136,11 +136,24 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     return posterior
 
 
-def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the scorer, positive for good texts.
+class Scorer(NamedTuple):
+    """Weights of the features and an intercept, positive for good texts. Without weights, ``good``
+    decides: the probability that a text is good by its pattern of votes."""
 
-    The label model sees the votes on all documents. The scorer is fitted on about
-    ``training_rows`` of them, chosen by a hash of their doc_id."""
+    weights: np.ndarray | None
+    intercept: float
+    good: dict[tuple[int, ...], float]
+
+    def scores(self, words: np.ndarray, traits: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
+        if self.weights is None:
+            return np.array([self.good.get(tuple(v), 0.5) for v in votes(words, traits).tolist()])
+        return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.intercept, -50, 50)))
+
+
+def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Scorer:
+    """The label model sees the votes on all documents. The scorer is fitted on about
+    ``training_rows`` of them, chosen by a hash of their doc_id. If these are all good or all bad, there is
+    nothing to fit, and the label model decides alone."""
     rows = docs.count()
     limit = int(min(1.0, training_rows / max(rows, 1)) * (1 << 32))
     chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 32) < limit
@@ -162,7 +175,7 @@ def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.
     # One row per pattern, of which there are 3 to the number of labellers at most.
     patterns = seen.groupBy("votes").count().collect()
     if not patterns:
-        return np.zeros(FEATURES), 1.0
+        return Scorer(None, 0.0, {})
     bad = label_model(np.array([p.votes for p in patterns]), np.array([p["count"] for p in patterns]))
     labels = docs.sparkSession.createDataFrame([(p.votes, float(b)) for p, b in zip(patterns, bad)], "votes array<int>, bad double")
     training = seen.filter("features is not null").join(F.broadcast(labels), "votes").select(
@@ -170,10 +183,11 @@ def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.
         (F.col("bad") < 0.5).cast("double").alias("label"),
         F.abs(2 * F.col("bad") - 1).alias("weight"),
     )
-    if training.select("label").distinct().count() < 2:  # nothing to tell apart
-        return np.zeros(FEATURES), 1.0
+    good = {tuple(p.votes): 1 - float(b) for p, b in zip(patterns, bad)}
+    if training.select("label").distinct().count() < 2:
+        return Scorer(None, 0.0, good)
     model = LogisticRegression(maxIter=40, regParam=1e-4, weightCol="weight").fit(training)
-    return model.coefficients.toArray(), float(model.intercept)
+    return Scorer(model.coefficients.toArray(), float(model.intercept), good)
 
 
 def score_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -182,12 +196,12 @@ def score_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFr
     Takes ``doc_id`` and ``text``, ignores other columns, and returns for every row ``doc_id``,
     ``score`` (the probability that the text is good) and ``kept`` (a score of at least 0.5). Null and
     empty texts have no words and are rejected. Equal texts score alike."""
-    weights, intercept = fit_scorer(docs, training_rows)
+    scorer = fit_scorer(docs, training_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole)):
-            words, _, features = traits_and_features(texts_of(batch))
-            scores = np.where(words > 0, 1 / (1 + np.exp(-np.clip(features @ weights + intercept, -50, 50))), 0.0)
+            words, traits, features = traits_and_features(texts_of(batch))
+            scores = np.where(words > 0, scorer.scores(words, traits, features), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))

@@ -29,9 +29,11 @@ def test_contamination_matches_all_pairs(spark):
     want = {}
     for i, text in enumerate(texts, 1):
         for k, item in enumerate(items):
-            runs = word_runs(item)
-            if runs and len(runs & word_runs(text)) >= 0.8 * len(runs):
-                want[i, k] = len(runs & word_runs(text)) / len(runs)
+            size = max(min(5, len((item or "").split())), 1)  # a shorter item is one run
+            runs = word_runs(item, size)
+            shared = runs & word_runs(text, size)
+            if runs and len(shared) >= 0.8 * len(runs):
+                want[i, k] = len(shared) / len(runs)
     docs = documents(spark, texts)
     got = {(r.doc_id, r.item_id): r.containment for r in contamination.contaminated(docs, benchmark).collect()}
     assert len(want) > 10
