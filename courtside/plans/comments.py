@@ -10,7 +10,8 @@ from courtside.operators import sampling
 from courtside.operators import text as ops
 from courtside.operators.bursts import peak_windows
 from courtside.operators.segmentation import find_words, likely_words
-from courtside.session import fresh_path, use_utc
+from courtside.operators.trends import standout_words
+from courtside.session import fresh_path, materialize, use_utc
 from courtside.sources.tables import read_table
 
 
@@ -59,6 +60,16 @@ def discover_new_words(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("word", "count", "cohesion", "freedom", F.coalesce("known", F.lit(False)).alias("in_dictionary"))
 
 
+def daily_hot_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words per day that stand out most in its comments. Copies of a text count once a day."""
+    d = dictionary(spark, folder)
+    posted = comments_table(spark, folder).where("content IS NOT NULL AND posted_at IS NOT NULL")
+    texts = materialize(posted.select(F.to_date("posted_at").alias("date"), "content").distinct().withColumn("text_id", F.sha2("content", 256)))
+    words = ops.segment_docs(texts.select("text_id", "content").dropDuplicates(["text_id"]), d, key="text_id")
+    words = words.select("text_id", ops.remove_stop_words("words", d).alias("words"))
+    return standout_words(texts.select("date", "text_id").join(words, "text_id"))
+
+
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     d = dictionary(spark, folder)
     seg = ops.segmented(comments_table(spark, folder), d, stop=True)

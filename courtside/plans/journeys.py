@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from courtside.functions.times import parse_date
 from courtside.functions.urls import CAMPAIGN_PREFIX, section_name
 from courtside.operators.clickstream import event_day, has_url
+from courtside.operators.paths import frequent_paths
+from courtside.operators.related import related_items
 from courtside.operators.sessions import next_values, url_section
 from courtside.operators.visitor_sets import add_visits, rolling_visitors
 from courtside.session import fresh_path, materialize
@@ -98,6 +100,20 @@ def visitor_activity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("guid", "last_date", "active_days", "hits", "recency", "frequency", "volume")
 
 
+def related_match_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each match page the five others that its visitors also open most, to link them on the page."""
+    match = F.regexp_extract("url", "/match/([0-9]+)", 1)
+    visits = read_table(spark, folder, "track_log").where(F.length("guid") > 0).select(match.alias("match"), "guid")
+    return related_items(visits.where("match <> ''"), "match", "guid").withColumnRenamed("item", "match")
+
+
+def frequent_visit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of site sections that at least a tenth of all sessions pass through."""
+    log = read_table(spark, folder, "track_log").where(has_url() & (F.length("session_id") > 0))
+    hits = log.dropDuplicates(["log_id"]).select("session_id", "track_time", "log_id", url_section("url").alias("section"))
+    found = frequent_paths(hits, "session_id", ["track_time", "log_id"], "section")
+    return found.select(F.array_join("path", "/").alias("path"), F.size("path").alias("steps"), "sessions", "share")
+
 
 # Reference answers in DuckDB SQL over the same tables, used by the tests.
 CAMPAIGN_ACQUISITION_SQL = """
@@ -148,3 +164,15 @@ r AS (SELECT *, rank() OVER (ORDER BY last_date) - 1 AS a, rank() OVER (ORDER BY
              rank() OVER (ORDER BY hits) - 1 AS c, count(*) OVER () AS n FROM v)
 SELECT guid, last_date, active_days, hits, 1 + 5 * a // n AS recency, 1 + 5 * b // n AS frequency, 1 + 5 * c // n AS volume FROM r
 """
+
+RELATED_MATCH_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT regexp_extract(url, '/match/([0-9]+)', 1) AS match, guid FROM track_log
+           WHERE guid <> '' AND regexp_matches(url, '/match/[0-9]')),
+n AS (SELECT match, count(*) AS n FROM v GROUP BY match),
+p AS (SELECT a.match, b.match AS related, count(*) AS together FROM v a JOIN v b USING (guid)
+      WHERE a.match <> b.match GROUP BY 1, 2 HAVING count(*) > 1),
+s AS (SELECT p.*, together / (x.n + y.n - together) AS similarity
+      FROM p JOIN n x ON x.match = p.match JOIN n y ON y.match = related)
+SELECT match, row_number() OVER (PARTITION BY match ORDER BY similarity DESC, related) AS rank, related, together, similarity
+FROM s QUALIFY rank <= 5
+"""

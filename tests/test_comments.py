@@ -144,3 +144,28 @@ def test_tokens_are_found_before_lower_casing(spark):
     df = spark.createDataFrame([("İstanbul 2-1 GOAL!!",), ("",), ("。！",)], "t string")
     got = [r.x for r in df.select(letter_digit_tokens("t").alias("x")).collect()]
     assert got == [["i̇stanbul", "2", "1", "goal"], [], []]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hot_words_match_brute_force(spark, scale):
+    folder = data_dir(scale)
+    _, dict_rows = duckdb_rows(folder, "SELECT word, tag FROM word_dict")
+    cut = {w for w, t in dict_rows if t == "w"}
+    words = {w for w, t in dict_rows if len(w) > 1}
+    stop = {w for w, t in dict_rows if t == "stop"}
+    _, texts = duckdb_rows(folder, "SELECT DISTINCT posted_at::DATE, content FROM comments WHERE content IS NOT NULL AND posted_at IS NOT NULL")
+    days = Counter(day for day, _ in texts)
+    used = Counter((day, w) for day, text in texts for w in set(_brute_segment(text, words, cut, 4)) - stop)
+    overall = Counter()
+    for (_, w), n in used.items():
+        overall[w] += n
+    want = set()
+    for day in days:
+        rated = []
+        for (d, w), n in used.items():
+            expected = days[d] * overall[w] / len(texts)
+            if d == day and n > expected:
+                rated.append((-round(n * math.log(n / expected), 9), w, n, round(expected, 9)))
+        want |= {(day, i, w, n, e, -s) for i, (s, w, n, e) in enumerate(sorted(rated)[:10], 1)}
+    got = plans.daily_hot_words(spark, folder).collect()
+    assert {(r.date, r.rank, r.word, r.texts, round(r.expected, 9), round(r.score, 9)) for r in got} == want

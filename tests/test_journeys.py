@@ -15,6 +15,7 @@ from tests.conftest import data_dir
     (journeys.late_hits_report, journeys.LATE_HITS_REPORT_SQL),
     (journeys.active_visitors_report, journeys.ACTIVE_VISITORS_REPORT_SQL),
     (journeys.visitor_activity_scores, journeys.VISITOR_ACTIVITY_SCORES_SQL),
+    (journeys.related_match_pages, journeys.RELATED_MATCH_PAGES_SQL),
     (comments.comment_burst_rooms, comments.COMMENT_BURST_ROOMS_SQL),
     (users.user_profile, users.USER_PROFILE_SQL),
     (users.team_follow_recency, users.TEAM_FOLLOW_RECENCY_SQL),
@@ -133,3 +134,67 @@ def test_visitor_sets_span_several_pieces(spark, scratch):
     add_visits(ids.select(F.concat(F.lit("2028-01-0"), (F.col("day") + 1).cast("string")).alias("date"), "visitor"), scratch)
     got = {r.date: (r.one, r.two) for r in rolling_visitors(spark, scratch, {"one": 1, "two": 2}).collect()}
     assert got == {"2028-01-01": (50_000, 50_000), "2028-01-02": (50_000, 100_000)}
+
+
+@pytest.mark.parametrize("many", [0, 1, 3, 100])
+def test_related_items_with_and_without_crawlers(spark, many):
+    import random
+
+    from courtside.operators.related import related_items
+
+    # Visits made up for the test: crawlers open all or half of the pages, others a few.
+    rng = random.Random(5)
+    pages = [str(i) for i in range(40)]
+    visits = {(p, "crawler") for p in pages} | {(p, "half") for p in pages[::2]} | {(p, "third") for p in pages[::3]}
+    visits |= {(rng.choice(pages), f"v{rng.randrange(30)}") for _ in range(90)}
+    seen = defaultdict(set)
+    for page, visitor in visits:
+        seen[page].add(visitor)
+    want = set()
+    for a in pages:
+        both = [(len(seen[a] & seen[b]), len(seen[a] | seen[b]), b) for b in pages if a != b]
+        best = sorted((-n / either, b, n) for n, either, b in both if n > 1)[:5]
+        want |= {(a, i, b, n, -s) for i, (s, b, n) in enumerate(best, 1)}
+    df = spark.createDataFrame([*visits, *visits], "page string, visitor string")
+    assert set(map(tuple, related_items(df, "page", "visitor", many=many).collect())) == want
+    assert related_items(df.limit(0), "page", "visitor").count() == 0
+
+
+def _passes(steps, path):
+    rest = iter(steps)
+    return all(step in rest for step in path)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_paths_match_a_level_by_level_search(spark, scale):
+    from tests.compare import duckdb_rows
+
+    folder = data_dir(scale)
+    _, rows = duckdb_rows(folder, """
+        SELECT list(lower(coalesce(split_part(regexp_replace(regexp_extract(url, '^[^?#]*'), '^.*?://', ''), '/', 2), '')) ORDER BY track_time, log_id)
+        FROM (SELECT DISTINCT ON (log_id) * FROM track_log WHERE url <> '' AND session_id <> '') GROUP BY session_id""")
+    sessions = [r[0] for r in rows]
+    steps = {s for session in sessions for s in session}
+    level, want = [()], {}
+    while level:
+        found = {}
+        for path in (p + (s,) for p in level for s in steps):
+            n = sum(_passes(session, path) for session in sessions)
+            if n * 10 >= len(sessions):
+                found[path] = n
+        want |= found
+        level = list(found)
+    got = {(r.path, r.steps, r.sessions, round(r.share, 9)) for r in journeys.frequent_visit_paths(spark, folder).collect()}
+    assert got == {("/".join(p), len(p), n, round(n / len(sessions), 9)) for p, n in want.items() if len(p) > 1}
+
+
+def test_frequent_paths_at_the_bound(spark):
+    from courtside.operators.paths import frequent_paths
+
+    # Sessions made up for the test: 3 of 30 go from a to b and back to a, 2 from b to c, one has no common step.
+    visits = ["aba"] * 3 + ["bc"] * 2 + ["a"] * 12 + ["b"] * 12 + ["z"]
+    rows = [(i, at, step) for i, steps in enumerate(visits) for at, step in enumerate(steps)]
+    df = spark.createDataFrame(rows, "visit long, at long, step string")
+    got = {("".join(r.path), r.sessions, r.share) for r in frequent_paths(df, "visit", ["at"], "step").collect()}
+    assert got == {(p, 3, 0.1) for p in ("ab", "ba", "aa", "aba")}
+    assert frequent_paths(df.limit(0), "visit", ["at"], "step").count() == 0
