@@ -21,17 +21,20 @@ def hash_tree(records: DataFrame, range_bytes: int = 1 << 20, levels_above: int
     """The Merkle tree of each archive file.
 
     Takes ``file``, ``offset`` and ``record`` (the record's bytes) and ignores other columns. Returns
-    ``file``, ``level``, ``node`` and ``hash``. At level 0 a node is a record and its number the offset; at
+    ``file``, ``level``, ``node`` and ``hash``. At level 0 a node is an offset with its record; at
     level 1 it is a range of ``range_bytes``, and above it 16 nodes of the level below. ``levels_above``
     such levels reach a root as long as a file has at most 16 to that power ranges; of a longer
-    one some top nodes remain side by side, which changes no result. A null record has a hash of its own; records that repeat an
-    offset are hashed together."""
-    leaves = stored(
-        records.select(
-            "file", F.lit(0).alias("level"), F.col("offset").alias("node"), F.coalesce(F.sha2("record", 256), F.lit("null")).alias("hash")
-        ),
-        "record-hashes",
+    one some top nodes remain side by side, which changes no result. A null record has a hash of its own.
+    Records of one offset form one node, whatever their order; how often each stands there counts.
+    Records without a file or an offset have no place and are left out."""
+    hashed = records.filter("file IS NOT NULL AND offset IS NOT NULL").select(
+        "file", F.col("offset").alias("node"), F.coalesce(F.sha2("record", 256), F.lit("null")).alias("hash")
     )
+    # Copies are counted first, so a record that is repeated very often does not fill one task.
+    copies = F.array_sort(F.collect_list(F.concat_ws("*", "hash", "copies")))
+    leaf = F.sha2(F.concat_ws(",", copies), 256).alias("hash")
+    leaves = hashed.groupBy("file", "node", "hash").agg(F.count(F.lit(1)).alias("copies")).groupBy("file", "node").agg(leaf)
+    leaves = stored(leaves.select("file", F.lit(0).alias("level"), "node", "hash"), "record-hashes")
     bits = (range_bytes - 1).bit_length()
     levels, below = [leaves], leaves
     for level in range(1, levels_above + 2):
@@ -50,10 +53,10 @@ def hash_tree(records: DataFrame, range_bytes: int = 1 << 20, levels_above: int
 
 
 def compare_trees(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 20) -> DataFrame:
-    """Records in which two replicas differ, found from the roots down.
+    """Offsets at which two replicas differ, found from the roots down.
 
-    Returns ``file``, ``offset`` and ``state``: ``changed``, ``missing`` (from the right replica) or ``added``
-    (only there). Files that only one replica has differ in all their records. Equal replicas, and
+    Returns ``file``, ``offset`` and ``state``: ``missing`` (nothing is left there in the right replica), ``added``
+    (only there is something) or ``changed``, also if one of several records of the offset is gone. Files that only one replica has differ in all their records. Equal replicas, and
     two empty ones, give no rows."""
     left, right = stored(left, "left-tree"), stored(right, "right-tree")
     top = max(tree.agg(F.max("level")).first()[0] or 0 for tree in (left, right))
@@ -68,7 +71,7 @@ def compare_trees(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 20)
         if level:
             suspects = stored(differing.select("file", F.col("node").alias("parent")), "suspect-ranges")
     state = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
-    return differing.select("file", F.col("node").alias("offset"), state.alias("state")).distinct()
+    return differing.select("file", F.col("node").alias("offset"), state.alias("state"))
 
 
 def audit_replicas(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 20) -> DataFrame:
