@@ -132,3 +132,39 @@ def test_audit_finds_all_damage(spark):
     assert sorted(found) == [(0, 6300, "changed"), (1, 5_000_000_000, "added"), (2, 449_100, "missing"), (3, 0, "changed")]
     assert fixity.audit_replicas(left, left).count() == 0
     assert fixity.audit_replicas(left.limit(0), left.limit(0)).count() == 0
+
+
+def test_fixity_of_records_that_share_an_offset(spark):
+    # Records made up for the test: offset 0 holds two different ones, offset 9 two equal ones.
+    rows = [(1, 0, b"a"), (1, 0, b"b"), (1, 9, b"c"), (1, 9, b"c"), (1, 20, b"d"), (1, None, b"e"), (None, 3, b"f"), (2, 5, None)]
+    schema = "file long, offset long, record binary"
+    whole = spark.createDataFrame(rows, schema)
+
+    def audit(other):
+        return sorted(fixity.audit_replicas(whole, spark.createDataFrame(other, schema)).collect())
+
+    assert audit(rows[::-1]) == []
+    assert audit([*rows[:4], (1, 20, b"x"), *rows[5:]]) == [(1, 20, "changed")]
+    assert audit([*rows[:3], *rows[4:]]) == [(1, 9, "changed")]
+    assert audit(rows[2:]) == [(1, 0, "missing")]
+    assert audit([*rows[:7], (2, 5, b"")]) == [(2, 5, "changed")]
+
+
+def test_license_texts_without_their_opening(spark):
+    rng = random.Random(3)
+    texts, want = [], []
+    for template in licenses.LICENSES:
+        words = template.text.split()
+        cut = words[len(words) // 3 :]
+        edited = [*cut[:20], "very", *cut[20:40], *cut[42:]]
+        for part in (words, cut, edited):
+            texts.append(f"{sentence(rng, 300)} {' '.join(part)} {sentence(rng, 50)}")
+            want.append(template.label)
+        # All words are there, but out of their order over a long text.
+        pairs = [" ".join(words[i : i + 2]) for i in range(len(words))]
+        rng.shuffle(pairs)
+        texts.append(" ".join(f"{pair} {sentence(rng, 12)}" for pair in pairs))
+        want.append("")
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    for i, label in enumerate(want, 1):
+        assert label in got[i] and ("mit" not in got[i] or label == "mit"), (i, label, got[i])
