@@ -191,10 +191,26 @@ def license_spans(grams: DataFrame, templates: tuple[Template, ...]) -> DataFram
         "template int, size int, least double, drift int",
     )
     places = [F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")]
+    # Words found anywhere in a document come first: few have enough for a copy, and only those vote.
+    likely = stored(
+        grams.select("doc_id", F.explode("grams.hash").alias("hash"))
+        .join(F.broadcast(positions), "hash")
+        .groupBy("doc_id", "template", "part")
+        .agg(F.bit_or("words").alias("words"))
+        .groupBy("doc_id", "template")
+        .agg(F.sum(F.bit_count("words")).alias("found"))
+        .join(F.broadcast(bounds), "template")
+        .filter(F.col("found") / F.col("size") >= F.col("least"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("template").alias("likely")),
+        "likely-licenses",
+    )
     votes = (
-        grams.select("doc_id", F.explode("grams").alias("gram"))
-        .select("doc_id", "gram.hash", F.col("gram.at").alias("first_word"), (F.col("gram.at") + GRAM_WORDS - 1).alias("last_word"))
+        grams.join(likely, "doc_id")
+        .select("doc_id", "likely", F.explode("grams").alias("gram"))
+        .select("doc_id", "likely", "gram.hash", F.col("gram.at").alias("first_word"), (F.col("gram.at") + GRAM_WORDS - 1).alias("last_word"))
         .join(F.broadcast(positions), "hash")
+        .filter(F.array_contains("likely", F.col("template")))
         .groupBy("doc_id", "template", (F.col("first_word") - F.col("offset")).alias("diagonal"), "part")
         .agg(*places, F.bit_or("words").alias("words"))
         .join(F.broadcast(bounds), "template")
