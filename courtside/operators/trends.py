@@ -14,9 +14,10 @@ def standout_words(texts: DataFrame, n: int = 10) -> DataFrame:
     Takes ``date`` and ``words`` (an array), one row per text. A word counts once per text. Returns
     ``date``, ``rank``, ``word``, ``texts``, ``expected`` and ``score``. Only counts per date and word are
     ranked, and every task sends on at most ``n`` words of a date."""
+    texts = materialize(texts.select("date", F.array_distinct("words").alias("words")))  # read twice
     days = materialize(texts.groupBy("date").agg(F.count(F.lit(1)).alias("day_texts")))
     total = days.agg(F.sum("day_texts")).first()[0] or 0
-    used = texts.select("date", F.explode(F.array_distinct("words")).alias("word"))
+    used = texts.select("date", F.explode("words").alias("word"))
     counts = materialize(used.groupBy("date", "word").agg(F.count(F.lit(1)).alias("texts")))
     overall = counts.groupBy("word").agg(F.sum("texts").alias("word_texts"))
     expected = F.col("day_texts").cast("double") * F.col("word_texts") / F.lit(float(total))

@@ -67,7 +67,8 @@ def daily_hot_words(spark: SparkSession, folder: str) -> DataFrame:
     texts = materialize(posted.select(F.to_date("posted_at").alias("date"), "content").distinct().withColumn("text_id", F.sha2("content", 256)))
     words = ops.segment_docs(texts.select("text_id", "content").dropDuplicates(["text_id"]), d, key="text_id")
     words = words.select("text_id", ops.remove_stop_words("words", d).alias("words"))
-    return standout_words(texts.select("date", "text_id").join(words, "text_id"))
+    # Both sides grow with the comments. Compressed text makes them look small enough to broadcast, so the join is named.
+    return standout_words(texts.select("date", "text_id").join(words.hint("merge"), "text_id"))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:

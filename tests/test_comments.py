@@ -146,6 +146,15 @@ def test_tokens_are_found_before_lower_casing(spark):
     assert got == [["i̇stanbul", "2", "1", "goal"], [], []]
 
 
+def test_hot_words_broadcast_no_texts(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(plans, "standout_words", given.append)
+    plans.daily_hot_words(spark, data_dir("sf0.01"))
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [text_id" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_hot_words_match_brute_force(spark, scale):
     folder = data_dir(scale)
