@@ -59,8 +59,7 @@ def user_team_kmeans_sweep(spark: SparkSession, folder: str, ks=(2, 4, 6, 8, 10)
     held = hash_unit(seed, "who") < F.lit(float(holdout or 0.0))
     counts = materialize(follow_counts(spark, folder).withColumn("held", held))
     centres = sparse_kmeans.fit(counts.filter(~F.col("held")).drop("held"), list(ks), seed=seed)
-    users = counts.select("who", "held").distinct()
-    placed = sparse_kmeans.nearest(counts, centres).join(users, "who")
+    placed = sparse_kmeans.nearest(counts, centres).withColumn("held", held)
     return placed.groupBy("k").agg(
         F.sum(F.when(~F.col("held"), F.col("sq_distance"))).alias("cost"),
         F.sum(F.when(F.col("held"), F.col("sq_distance"))).alias("holdout_cost"),

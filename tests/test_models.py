@@ -71,6 +71,22 @@ def test_kmeans_on_few_rows(spark):
     assert sparse_kmeans.fit(counts.limit(0), [3]).count() == 0
 
 
+def test_kmeans_takes_few_jobs_per_pass(spark):
+    from courtside.ml import sparse_kmeans
+
+    # Made up for the test: counts on which twenty passes do not settle.
+    draws = np.random.default_rng(5).integers(0, 40, (3000, 2))
+    rows = [(int(i // 3), int(what), float(1 + n % 4)) for i, (what, n) in enumerate(draws)]
+    counts = spark.createDataFrame(rows, "who int, what int, count double").groupBy("who", "what").agg(F.sum("count").alias("count"))
+    jobs = []
+    for passes in (2, 6):
+        spark.sparkContext.setJobGroup(f"passes-{passes}", "")
+        sparse_kmeans.fit(counts, [8], max_iter=passes)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"passes-{passes}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 4 <= jobs[1] - jobs[0] <= 4 * 2
+
+
 def test_sweep_reports_each_k(spark):
     rows = plans.user_team_kmeans_sweep(spark, data_dir("sf0.01"), ks=(2, 5)).collect()
     assert [r.k for r in rows] == [2, 5]
