@@ -71,6 +71,15 @@ def test_kmeans_on_few_rows(spark):
     assert sparse_kmeans.fit(counts.limit(0), [3]).count() == 0
 
 
+def test_kmeans_passes_join_no_users(spark):
+    from courtside.ml import sparse_kmeans
+
+    counts = spark.createDataFrame([(f"u{i}", f"t{i % 7}", 1.0 + i % 3) for i in range(60)], "who string, what string, count double")
+    placed = sparse_kmeans.nearest(counts, sparse_kmeans.fit(counts, [2, 3]))
+    assert placed.count() == 120
+    assert "Join" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_kmeans_takes_few_jobs_per_pass(spark):
     from courtside.ml import sparse_kmeans
 
